@@ -50,7 +50,7 @@ def best_and_worst(means: DataFrame, key: str = "airline", mean: str = "mean_sco
 
 
 def extreme_group_rows(tweets: DataFrame, extremes: DataFrame, key: str = "airline",
-                       text: str = "text") -> DataFrame:
+                       text: str = "text", leading: tuple[str, ...] = ()) -> DataFrame:
     """Tweets with text of the best and worst group, each row once.
 
     A group that is both best and worst is tagged 'both'. ``extremes`` holds at
@@ -60,5 +60,5 @@ def extreme_group_rows(tweets: DataFrame, extremes: DataFrame, key: str = "airli
         F.when(F.count(F.lit(1)) > 1, F.lit("both")).otherwise(F.min("rank")).alias("rank")
     )
     return with_text(tweets, text).join(F.broadcast(groups), key).select(
-        "tweet_id", key, text, "rank"
+        *leading, "tweet_id", key, text, "rank"
     )

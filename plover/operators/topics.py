@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -108,9 +109,9 @@ def describe_topics(model, vocab: DataFrame, n: int = 15) -> DataFrame:
 
 def topic_mixture(model, vectors: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """Each document's weight on each topic, long form."""
-    dist = model.transform(vectors).select(*key, F.posexplode(
-        __import__("pyspark.ml.functions", fromlist=["vector_to_array"]).vector_to_array("topicDistribution")
-    ).alias("topic", "weight"))
+    dist = model.transform(vectors).select(
+        *key, F.posexplode(vector_to_array("topicDistribution")).alias("topic", "weight")
+    )
     return dist.select(*key, F.col("topic").cast("int"), "weight")
 
 
