@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from plover.functions.ids import consecutive_ids
 from plover.functions.text import stop_words_sql_list
-from plover.operators import ranking
+from plover.operators import ranking, trends
+from plover.operators import tweets as tw
 from plover.operators import topics as tp
 from plover.session import new_output_dir
 from plover.sources import store
-from plover.plans.tweet_tables import EXTREME_AIRLINE_TWEETS_SQL
+from plover.plans.tweet_tables import CLEAN_TWEETS_SQL, EXTREME_AIRLINE_TWEETS_SQL
 from plover.sources.tables import read_numbered, read_table
 
 TOPICS = 4
@@ -28,11 +29,12 @@ SEED = 42
 
 _WS_SQL = "[\\t\\n\\x0B\\f\\r ]"
 
+TOKENS_EXPR_SQL = f"""list_filter(regexp_split_to_array(lower(text), '{_WS_SQL}'),
+  lambda t: length(t) >= 4 AND regexp_full_match(t, '\\p{{L}}+')
+       AND NOT list_contains({stop_words_sql_list()}, t))"""
+
 TOPIC_TOKENS_SQL = f"""
-SELECT tweet_id,
-       list_filter(regexp_split_to_array(lower(text), '{_WS_SQL}'),
-                   lambda t: length(t) >= 4 AND regexp_full_match(t, '\\p{{L}}+')
-                        AND NOT list_contains({stop_words_sql_list()}, t)) AS tokens
+SELECT tweet_id, {TOKENS_EXPR_SQL} AS tokens
 FROM tweets WHERE text IS NOT NULL
 """
 
@@ -219,3 +221,69 @@ def airline_topic_report(spark: SparkSession, source_dir: str, output: str | Non
     lines = _materialise(topic_report_lines(extremes, _materialise(topics)))
     store.write_lines(lines, output or new_output_dir(spark, "topic-report"))
     return lines
+
+
+# ---------------------------------------------------------------- characteristic terms
+
+SENTIMENT_TOP_TERMS = 25
+AIRLINE_TOP_TERMS = 15
+
+_CLEAN_TOKENS_SQL = f"""
+SELECT sentiment, airline, {TOKENS_EXPR_SQL} AS tokens
+FROM ({CLEAN_TWEETS_SQL}) c
+"""
+
+SENTIMENT_TERM_COUNTS_SQL = f"""
+WITH d AS (SELECT row_number() OVER () AS doc, sentiment, tokens FROM ({_CLEAN_TOKENS_SQL}) s),
+c AS (SELECT sentiment, term, count(*) AS term_count, count(DISTINCT doc) AS doc_count
+      FROM (SELECT doc, sentiment, unnest(tokens) AS term FROM d) o GROUP BY sentiment, term),
+r AS (SELECT *, row_number() OVER (PARTITION BY sentiment ORDER BY term_count DESC, term) AS rank FROM c)
+SELECT sentiment, CAST(rank AS INTEGER) AS rank, term, term_count, doc_count
+FROM r WHERE rank <= {SENTIMENT_TOP_TERMS}
+"""
+
+DISTINCTIVE_AIRLINE_TERMS_SQL = f"""
+WITH t AS ({_CLEAN_TOKENS_SQL}),
+n AS (SELECT count(DISTINCT airline) AS a FROM t),
+tf AS (SELECT airline, term, count(*) AS tf FROM (SELECT airline, unnest(tokens) AS term FROM t) o
+       GROUP BY airline, term),
+s AS (SELECT airline, term, tf, count(*) OVER (PARTITION BY term) AS airlines_using FROM tf),
+w AS (SELECT airline, term, tf, airlines_using, tf * ln((n.a + 1.0) / (airlines_using + 1.0)) AS score
+      FROM s, n),
+r AS (SELECT *, row_number() OVER (PARTITION BY airline ORDER BY score DESC, term) AS rank
+      FROM w WHERE score > 0)
+SELECT airline, CAST(rank AS INTEGER) AS rank, term, tf, airlines_using, score
+FROM r WHERE rank <= {AIRLINE_TOP_TERMS}
+"""
+
+
+def _clean_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    clean = tw.clean_tweets(_tweets(spark, source_dir))
+    return tp.with_topic_tokens(clean.select("tweet_id", "sentiment", "airline", "text"))
+
+
+def sentiment_term_counts(spark: SparkSession, source_dir: str,
+                          k: int = SENTIMENT_TOP_TERMS) -> DataFrame:
+    """The k most frequent cleaned terms of each sentiment over the clean tweets."""
+    counts = tp.term_counts(_clean_tokens(spark, source_dir), by=("sentiment",))
+    top = trends.top_per_group(counts, "sentiment", [F.desc("term_count"), F.asc("term")], k)
+    return top.select("sentiment", F.col("rank").cast("int"), "term", "term_count", "doc_count")
+
+
+def distinctive_airline_terms(spark: SparkSession, source_dir: str,
+                              k: int = AIRLINE_TOP_TERMS) -> DataFrame:
+    """Each airline's k terms of highest tf x ln((A + 1) / (n_t + 1)).
+
+    tf counts a term's occurrences in the airline's clean tweets, A is the
+    number of airlines and n_t the number of airlines using the term. The
+    airline count is one scalar aggregate; n_t is a count over the term's
+    rows, of which there are at most A, so no term's group grows with the data.
+    """
+    docs = _clean_tokens(spark, source_dir)
+    airlines = docs.agg(F.count_distinct("airline").alias("a")).first()["a"]
+    tf = tp.term_counts(docs, by=("airline",)).select("airline", "term", F.col("term_count").alias("tf"))
+    using = tf.withColumn("airlines_using", F.count(F.lit(1)).over(Window.partitionBy("term")))
+    score = F.col("tf") * F.log((F.lit(airlines) + 1.0) / (F.col("airlines_using") + 1.0))
+    scored = using.withColumn("score", score).filter(F.col("score") > 0)
+    top = trends.top_per_group(scored, "airline", [F.desc("score"), F.asc("term")], k)
+    return top.select("airline", F.col("rank").cast("int"), "term", "tf", "airlines_using", "score")
