@@ -145,7 +145,7 @@ def model_input_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return _model_rows(spark, source_dir).drop("airline")
 
 
-def reference_cleaned_tweets(spark: SparkSession, source_dir: str) -> DataFrame:
+def classifier_cleaned_tweets(spark: SparkSession, source_dir: str) -> DataFrame:
     """The classifier's original cleaning: fill by type, index categories, truncate numbers."""
     rows = _numbered(spark, source_dir).filter(
         F.col("text").isNotNull() & F.col("airline_sentiment").isNotNull()
