@@ -121,8 +121,10 @@ def recommend(baskets: DataFrame, rules: DataFrame, k: int = 3, rules_small: boo
     """Up to k items per basket from the rules whose antecedent the basket holds.
 
     Each basket item meets the rules whose antecedent contains it; a rule
-    applies where all its antecedent items were met. The rules table is joined
-    by broadcast when the caller has checked that it is small.
+    applies where all its antecedent items were met. Rules whose consequent the
+    basket already holds are dropped against the basket's own item list before
+    any aggregation, so no second pass over the baskets is needed. The rules
+    table is joined by broadcast when the caller has checked that it is small.
     """
     rule_items = rules.select(
         "antecedent", F.col("consequent")[0].alias("candidate"), "confidence", "lift",
@@ -130,13 +132,14 @@ def recommend(baskets: DataFrame, rules: DataFrame, k: int = 3, rules_small: boo
     )
     if rules_small:
         rule_items = F.broadcast(rule_items)
-    held = baskets.select("basket_id", F.explode("items").alias("item"))
-    met = held.join(rule_items, "item").groupBy(
-        "basket_id", "antecedent", "candidate", "confidence", "lift", "_k"
-    ).agg(F.count(F.lit(1)).alias("_met"))
-    applied = met.filter(F.col("_met") == F.col("_k"))
-    owned = held.select("basket_id", F.col("item").alias("candidate"))
-    fresh = applied.join(owned, ["basket_id", "candidate"], "left_anti")
+    held = baskets.select("basket_id", "items", F.explode("items").alias("item"))
+    met = (
+        held.join(rule_items, "item")
+        .filter(~F.array_contains("items", F.col("candidate")))
+        .groupBy("basket_id", "antecedent", "candidate", "confidence", "lift", "_k")
+        .agg(F.count(F.lit(1)).alias("_met"))
+    )
+    fresh = met.filter(F.col("_met") == F.col("_k"))
     best = fresh.groupBy("basket_id", "candidate").agg(
         F.max(F.struct("confidence", "lift")).alias("_best")
     )

@@ -4,6 +4,7 @@ import pytest
 
 from plover.operators import baskets as bk
 from plover.plans import basket_tables as bt
+from plover.sources.tables import read_table
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -57,6 +58,29 @@ def test_recommendations_exclude_owned_items(spark):
         assert r["item_id"] not in owned[r["basket_id"]]
 
 
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_recommendations_match_brute_force(spark, data_root, scale):
+    """Every basket checked against every rule in plain Python."""
+    source = os.path.join(data_root, scale)
+    lines = read_table(spark, source, "basket_lines")
+    baskets = bk.basket_item_lists(lines)
+    rules = bk.association_rules(baskets)
+    owned = {r["basket_id"]: set(r["items"]) for r in baskets.collect()}
+    rule_rows = [(set(r["antecedent"]), r["consequent"][0], r["confidence"], r["lift"]) for r in rules.collect()]
+    expected = {}
+    for basket, items in owned.items():
+        best = {}
+        for ante, cand, conf, lift in rule_rows:
+            if ante <= items and cand not in items:
+                best[cand] = max(best.get(cand, (conf, lift)), (conf, lift))
+        ranked = sorted(best.items(), key=lambda kv: (-kv[1][0], -kv[1][1], kv[0]))[:3]
+        for rank, (cand, (conf, _)) in enumerate(ranked, start=1):
+            expected[(basket, rank)] = (cand, round(conf, 9))
+    got = {(r["basket_id"], r["rank"]): (r["item_id"], round(r["confidence"], 9))
+           for r in bt.basket_recommendations(spark, source).collect()}
+    assert got == expected
+
 def test_top_items_within_error(spark, sf_mid):
     got = {r["item_id"]: r["lines_estimate"] for r in bt.approx_top_items(spark, sf_mid).collect()}
     _, exact = duck(sf_mid, "SELECT item_id, count(*) FROM basket_lines WHERE item_id IS NOT NULL GROUP BY 1")
