@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plover.functions.normalize import normalize_name
 from plover.functions.scores import label_score
 
 
@@ -38,6 +39,44 @@ def group_means(scored: DataFrame, key: str = "airline", value: str = "score") -
     )
 
 
+def normalised_group_means(scored: DataFrame, key: str = "airline", value: str = "score") -> DataFrame:
+    """Mean score per name after trimming, collapsing inner white space and lower-casing.
+
+    Stored variants of one name ('United', 'united ', 'UNITED') count towards
+    one group; names blank after trimming are left out, like null names.
+    Rows are first combined per (name, stored variant) and then per name, so
+    the second shuffle carries one row per variant. Both aggregates are partial
+    per task, so a name holding a third of all rows is combined map-side.
+    """
+    per_variant = (
+        scored.filter(F.col(key).isNotNull())
+        .withColumn("_name", normalize_name(key))
+        .filter(F.col("_name") != "")
+        .groupBy("_name", key)
+        .agg(
+            F.sum(value).alias("_total"),
+            F.count(value).alias("_scored"),
+            F.count(F.lit(1)).alias("_rows"),
+        )
+    )
+    return (
+        per_variant.groupBy("_name")
+        .agg(
+            F.sum("_total").alias("_total"),
+            F.sum("_scored").alias("scored_rows"),
+            F.sum("_rows").alias("tweet_rows"),
+            F.count(F.lit(1)).alias("name_variants"),
+        )
+        .select(
+            F.col("_name").alias(key),
+            F.try_divide(F.col("_total"), F.col("scored_rows")).alias("mean_score"),
+            "scored_rows",
+            "tweet_rows",
+            "name_variants",
+        )
+    )
+
+
 def best_and_worst(means: DataFrame, key: str = "airline", mean: str = "mean_score") -> DataFrame:
     """Two rows, 'best' and 'worst'; ties go to the smaller key in code-point order.
 

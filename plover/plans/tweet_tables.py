@@ -76,6 +76,15 @@ def extreme_airline_tweets(spark: SparkSession, source_dir: str) -> DataFrame:
     return ranking.extreme_group_rows(tweets, extremes)
 
 
+def normalised_airline_mean_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean satisfaction score per airline, with stored name variants counted together.
+
+    The name is trimmed, inner white-space runs become one space and it is
+    lower-cased; ``name_variants`` counts the distinct stored spellings.
+    """
+    return ranking.normalised_group_means(ranking.scored_tweets(_tweets(spark, source_dir)))
+
+
 # ---------------------------------------------------------------- validation and cleaning
 
 WS_SQL = "[\\x{9}-\\x{D}\\x{20}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
@@ -93,6 +102,15 @@ def _outside_sql(c: str) -> str:
     return f"({c} IS NOT NULL AND NOT isnan({c}) AND ({c} < 0 OR {c} > 1))"
 
 
+NORMALISED_AIRLINE_MEAN_SENTIMENT_SQL = f"""
+SELECT airline, avg(score) AS mean_score, count(score) AS scored_rows, count(*) AS tweet_rows,
+       count(DISTINCT stored) AS name_variants
+FROM (SELECT lower(regexp_replace({_trim_sql("airline")}, '{WS_SQL}+', ' ', 'g')) AS airline,
+             airline AS stored, score
+      FROM ({SCORED_TWEETS_SQL}) s WHERE airline IS NOT NULL) n
+WHERE airline <> '' GROUP BY airline
+"""
+
 RULE_CASE_SQL = f"""CASE
   WHEN text IS NULL THEN 'null_text'
   WHEN {_blank_sql('text')} THEN 'blank_text'
