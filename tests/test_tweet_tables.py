@@ -8,6 +8,7 @@ from tests.oracle import assert_same, duck, rows_of
 CASES = [
     (tt.scored_tweets, tt.SCORED_TWEETS_SQL),
     (tt.airline_mean_sentiment, tt.AIRLINE_MEAN_SENTIMENT_SQL),
+    (tt.normalised_airline_mean_sentiment, tt.NORMALISED_AIRLINE_MEAN_SENTIMENT_SQL),
     (tt.best_worst_airlines, tt.BEST_WORST_AIRLINES_SQL),
     (tt.extreme_airline_tweets, tt.EXTREME_AIRLINE_TWEETS_SQL),
     (tt.validate_tweets, tt.VALIDATE_TWEETS_SQL),
@@ -69,3 +70,19 @@ def test_upsert_matches_one_pass(spark, sf_mid):
     merged = tt.upsert_tweets(spark, sf_mid)
     once = latest_per_tweet(read_table(spark, sf_mid, "tweets"))
     assert sorted(rows_of(merged)) == sorted(rows_of(once))
+
+
+def test_normalised_means_merge_name_variants(spark):
+    from plover.operators import ranking
+    rows = [
+        (1, "United", 1.0), (2, "united ", 0.0), (3, " UNITED", None),
+        (4, "Virgin  America", 0.5), (5, "virgin america", 1.0),
+        (6, "   ", 1.0), (7, None, 1.0),
+    ]
+    scored = spark.createDataFrame(rows, "tweet_id long, airline string, score double")
+    got = {r["airline"]: r for r in ranking.normalised_group_means(scored).collect()}
+    assert set(got) == {"united", "virgin america"}
+    assert got["united"]["mean_score"] == 0.5
+    assert (got["united"]["scored_rows"], got["united"]["tweet_rows"], got["united"]["name_variants"]) == (2, 3, 3)
+    assert got["virgin america"]["mean_score"] == 0.75
+    assert got["virgin america"]["name_variants"] == 2
