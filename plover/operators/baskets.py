@@ -76,6 +76,25 @@ def association_rules(baskets: DataFrame, min_support: float = DEFAULT_SUPPORT,
     )
 
 
+def rule_measures(rules: DataFrame) -> DataFrame:
+    """Add the consequent's basket share, leverage and conviction to each rule.
+
+    All three follow from the rule's support, confidence and lift, so they are
+    column expressions on the rules with no further join or shuffle:
+    consequent share = confidence / lift, leverage = support - antecedent share
+    * consequent share = support * (1 - 1 / lift), conviction = (1 - consequent
+    share) / (1 - confidence), null for a rule that always holds.
+    """
+    share = F.col("confidence") / F.col("lift")
+    return rules.select(
+        "antecedent", "consequent", "confidence", "lift", "support",
+        share.alias("consequent_support"),
+        (F.col("support") - F.col("support") / F.col("lift")).alias("leverage"),
+        F.when(F.col("confidence") < 1, (F.lit(1.0) - share) / (F.lit(1.0) - F.col("confidence")))
+        .alias("conviction"),
+    )
+
+
 def top_itemsets(itemsets: DataFrame, k: int = 10) -> DataFrame:
     """The k most frequent itemsets; ties by the item lists, shorter prefix first."""
     order = [F.desc("freq"), F.asc("items")]

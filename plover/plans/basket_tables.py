@@ -59,6 +59,13 @@ FROM r JOIN fi a ON a.items = r.antecedent JOIN fi c ON c.items = r.consequent
 WHERE r.f / a.freq >= 0.5
 """
 
+RULE_LIFT_REPORT_SQL = f"""
+SELECT antecedent, consequent, confidence, lift, support, confidence / lift AS consequent_support,
+       support - support / lift AS leverage,
+       CASE WHEN confidence < 1 THEN (1 - confidence / lift) / (1 - confidence) END AS conviction
+FROM ({ASSOCIATION_RULES_SQL}) rules
+"""
+
 ITEM_BASKET_COUNTS_SQL = """
 SELECT item_id, count(DISTINCT basket_id) AS baskets, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units
 FROM basket_lines WHERE item_id IS NOT NULL GROUP BY item_id
@@ -116,6 +123,12 @@ def association_rules(spark: SparkSession, source_dir: str, min_support: float =
     return bk.association_rules(_baskets(spark, source_dir), min_support, min_confidence)
 
 
+def rule_lift_report(spark: SparkSession, source_dir: str, min_support: float = bk.DEFAULT_SUPPORT,
+                     min_confidence: float = bk.DEFAULT_CONFIDENCE) -> DataFrame:
+    """Association rules with support, lift, the consequent's basket share, leverage and conviction."""
+    return bk.rule_measures(association_rules(spark, source_dir, min_support, min_confidence))
+
+
 def top_frequent_itemsets(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     return bk.top_itemsets(frequent_itemsets(spark, source_dir), k)
 

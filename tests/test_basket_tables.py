@@ -11,6 +11,7 @@ CASES = [
     (bt.basket_item_lists, bt.BASKET_ITEM_LISTS_SQL),
     (bt.frequent_itemsets, bt.FREQUENT_ITEMSETS_SQL),
     (bt.association_rules, bt.ASSOCIATION_RULES_SQL),
+    (bt.rule_lift_report, bt.RULE_LIFT_REPORT_SQL),
     (bt.item_basket_counts, bt.ITEM_BASKET_COUNTS_SQL),
     (bt.basket_size_distribution, bt.BASKET_SIZE_DISTRIBUTION_SQL),
     (bt.dedupe_basket_lines, bt.DEDUPE_BASKET_LINES_SQL),
@@ -122,3 +123,25 @@ def test_report_lines(spark, sf_mid):
     assert lines[0] == "Top 10 frequent items:"
     assert "Association Rules:" in lines
     assert lines[lines.index("Association Rules:") - 1] == ""
+
+
+def test_rule_measures_match_brute_force(spark):
+    baskets = _five_baskets(spark)
+    sets = [set(r["items"]) for r in baskets.collect()]
+    n = len(sets)
+
+    def share(items):
+        return sum(1 for s in sets if items <= s) / n
+
+    got = bk.rule_measures(bk.association_rules(baskets, 0.4, 0.5)).collect()
+    assert len(got) == 4
+    for r in got:
+        x, y = set(r["antecedent"]), set(r["consequent"])
+        both, sx, sy = share(x | y), share(x), share(y)
+        assert r["consequent_support"] == pytest.approx(sy)
+        assert r["leverage"] == pytest.approx(both - sx * sy)
+        conf = both / sx
+        if conf == 1:
+            assert r["conviction"] is None
+        else:
+            assert r["conviction"] == pytest.approx((1 - sy) / (1 - conf))
