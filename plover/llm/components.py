@@ -39,11 +39,11 @@ def connected_components(links: DataFrame) -> DataFrame:
             pairs.select(F.col("low").alias("u"), F.col("high").alias("v"))
         )
         least = ends.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-        upper = ends.where("v > u").join(least, "u").select(
+        upper = ends.where("v > u").join(least.hint("merge"), "u").select(
             F.col("v").alias("high"), F.col("m").alias("low")
         )
         least = upper.groupBy("high").agg(F.min("low").alias("m"))
-        lower = upper.join(least, "high").where("low <> m").select(
+        lower = upper.join(least.hint("merge"), "high").where("low <> m").select(
             F.col("low").alias("high"), F.col("m").alias("low")
         )
         pairs = saved(lower.union(least.select("high", "m")).distinct(), "links")

@@ -222,6 +222,7 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
                         F.col("text").cast("binary").alias("text"))
     signed = saved(texts.mapInArrow(
         _sign, "doc_id long, n_shingles long, set_hash long, signature binary"), "signatures")
+    # Every table joined here grows with the corpus, so no join may broadcast one.
     # Equal sets need one comparison, whatever the number of copies.
     sets = saved(
         signed.where("n_shingles > 0 and doc_id is not null")
@@ -236,7 +237,7 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
         .select("bucket", "doc_id")
     )
     close = (
-        shared.join(sets.select("doc_id", "signature"), "doc_id")
+        shared.join(sets.select("doc_id", "signature").hint("merge"), "doc_id")
         .select("bucket", "doc_id", "signature")
         .repartition("bucket")
         .sortWithinPartitions("bucket", "doc_id")
@@ -245,7 +246,7 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     groups = saved(
         connected_components(close)
         .withColumnRenamed("node", "doc_id")
-        .join(sets.select("doc_id", "n_shingles"), "doc_id"),
+        .join(sets.select("doc_id", "n_shingles").hint("merge"), "doc_id"),
         "candidate-groups",
     )
     # A group beyond one task's share is cut into blocks; each pair of blocks is compared.
@@ -261,14 +262,14 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
         )).alias("blocks"),
     )
     links = (
-        texts.join(placed, "doc_id")
+        texts.join(placed.hint("merge"), "doc_id")
         .groupBy("component", "blocks")
         .applyInPandas(_confirm, "a long, b long")
     )
-    named = connected_components(links).withColumnRenamed("node", "doc_id")
+    named = connected_components(links).withColumnRenamed("node", "doc_id").hint("merge")
     found = sets.join(named, "doc_id", "left").select(
         "set_hash", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
-    return signed.join(found, ["set_hash", "n_shingles"], "left").select(
+    return signed.join(found.hint("merge"), ["set_hash", "n_shingles"], "left").select(
         "doc_id",
         "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
