@@ -28,48 +28,77 @@ REMEMBERED_SEAMS = 500_000
 
 
 class PrefixEncoder:
-    """Encodes byte strings by the ranks of a vocabulary that holds every single byte."""
+    """Encodes byte strings by the ranks of a vocabulary.
+
+    It must hold every single byte, and each longer token must be a merge of two tokens
+    of lower rank, as training makes them.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.longest = max(map(len, ranks))
-        self._seams: dict[tuple[bytes, bytes], bool] = {}
-
-    def merged(self, data: bytes) -> list[bytes]:
-        """Plain BPE: join the adjacent parts of lowest rank until none can be joined."""
-        parts = [data[i : i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, len(self.ranks)), i)
-                           for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == len(self.ranks):
-                break
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+        self.seams: dict[tuple[bytes, bytes], bool] = {}
+        self._halves: dict[bytes, tuple[bytes, bytes] | None] = {}
+
+    def halves(self, token: bytes) -> tuple[bytes, bytes] | None:
+        """The two tokens whose merge makes ``token``; none for a single byte."""
+        if token not in self._halves:
+            rank, parts = self.ranks[token], [token[i : i + 1] for i in range(len(token))]
+            while len(parts) > 2:
+                least, at = min((self.ranks.get(a + b, rank), i)
+                                for i, (a, b) in enumerate(zip(parts, parts[1:])))
+                if least >= rank:
+                    raise ValueError("a token can't be made of tokens of lower rank")
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            self._halves[token] = tuple(parts) if len(parts) == 2 else None
+        return self._halves[token]
 
     def fits(self, before: bytes, token: bytes) -> bool:
-        """Whether BPE keeps ``token`` whole after ``before`` (empty: at the start)."""
-        known = self._seams.get((before, token))
-        if known is None:
-            if len(self._seams) >= REMEMBERED_SEAMS:
-                self._seams.clear()
-            known = self.merged(before + token) == ([before, token] if before else [token])
-            self._seams[before, token] = known
-        return known
-
-    def last_token(self, data: bytes, end: int, lengths: list[int]) -> int:
-        """Length of the last token of ``data[:end]``, given those of shorter prefixes."""
-        ranks = self.ranks
-        for start in range(max(0, end - self.longest), end):
-            token = data[start:end]
-            if token in ranks and self.fits(data[start - lengths[start] : start], token):
-                return end - start
-        raise ValueError("the vocabulary lacks a byte")
+        """Whether BPE never merges across the seam between ``before`` and ``token``.
+
+        Merges are undone from the last to the first. The seam holds if at no time the
+        two tokens beside it make a token that comes before the merge undone last; of
+        equal merges the left one comes first.
+        """
+        ranks, no_rank = self.ranks, len(self.ranks)
+        left, right, due = before, token, no_rank
+        while ranks.get(left + right, no_rank) >= due:
+            of_left, of_right = self.halves(left), self.halves(right)
+            if of_right and (not of_left or ranks[right] >= ranks[left]):
+                right, due = of_right[0], ranks[right] + 1
+            elif of_left:
+                left, due = of_left[1], ranks[left]
+            else:
+                return True
+        return False
 
     def encode(self, data: bytes) -> list[int]:
-        if data in self.ranks and self.fits(b"", data):
+        if data in self.ranks:
             return [self.ranks[data]]
         return PrefixTable(self, data).ids()
 
+    def extend(self, lengths: list[int], data: bytes, end: int) -> None:
+        """Append the last token's length of each prefix of ``data`` up to ``end``."""
+        ranks, seams, longest = self.ranks, self.seams, self.longest
+        if len(seams) >= REMEMBERED_SEAMS:
+            seams.clear()
+        for stop in range(len(lengths), end + 1):
+            for start in range(max(0, stop - longest), stop):
+                token = data[start:stop]
+                if token not in ranks:
+                    continue
+                if not start:
+                    break
+                seam = data[start - lengths[start] : start], token
+                holds = seams.get(seam)
+                if holds is None:
+                    holds = seams[seam] = self.fits(*seam)
+                if holds:
+                    break
+            else:
+                raise ValueError("the vocabulary lacks a byte")
+            lengths.append(stop - start)
+
 
 class PrefixTable:
     """A byte string, encoded, that can be appended to and edited.
@@ -83,9 +112,8 @@ class PrefixTable:
 
     def append(self, more: bytes) -> None:
         """Add bytes at the end; what the table holds stays as it is."""
-        first, self.data = len(self.data) + 1, self.data + more
-        for end in range(first, len(self.data) + 1):
-            self.lengths.append(self._encoder.last_token(self.data, end, self.lengths))
+        self.data += more
+        self._encoder.extend(self.lengths, self.data, len(self.data))
 
     def replace(self, start: int, end: int, new: bytes) -> int:
         """Put ``new`` in place of ``data[start:end]``; return how many entries were rebuilt.
@@ -98,7 +126,7 @@ class PrefixTable:
         self.lengths = old[: start + 1]
         same, enough = 0, 2 * self._encoder.longest
         for at in range(start + 1, len(self.data) + 1):
-            self.lengths.append(self._encoder.last_token(self.data, at, self.lengths))
+            self._encoder.extend(self.lengths, self.data, at)
             past = at - start - len(new)
             same = same + 1 if past > 0 and self.lengths[at] == old[at - shift] else 0
             if same >= enough:
