@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import base64
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -157,6 +159,12 @@ def text_encoder(ranks: dict[bytes, int]) -> ChunkEncoder:
     return ChunkEncoder(lambda chunk: b"".join(map(of_piece.__getitem__, pieces.findall(chunk))))
 
 
+@lru_cache(maxsize=1)
+def _coder(ranks: Broadcast) -> tuple[ChunkEncoder, list[bytes]]:
+    """Encoder and tokens by id; a Python worker keeps them for its next tasks."""
+    return text_encoder(ranks.value), sorted(ranks.value, key=ranks.value.get)
+
+
 def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Encode ``text`` and decode the ids again: ``doc_id``, ``ids``, ``decoded`` (both binary).
 
@@ -166,8 +174,7 @@ def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
 
     def run(batches):
-        encode = text_encoder(shared.value)
-        tokens = [token for token, _ in sorted(shared.value.items(), key=lambda x: x[1])]
+        encode, tokens = _coder(shared)
         for batch in batches:
             ids = [encode(text.as_py() or "") for text in batch.column(1)]
             decoded = [b"".join(map(tokens.__getitem__, np.frombuffer(x, "<u4").tolist())) for x in ids]

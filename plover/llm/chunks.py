@@ -10,20 +10,28 @@ from collections.abc import Callable
 _WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _CHUNK_START = re.compile(f" (?=[^{_WHITE}])")
 _UNEVEN_SPACE = re.compile(f" (?:[{_WHITE}]|$)")
-#: Chunks that a task remembers before it starts afresh.
-REMEMBERED_CHUNKS = 300_000
+#: Chunks in each of the two generations that a Python worker remembers.
+REMEMBERED_CHUNKS = 500_000
 
 
 class Remembered(dict):
-    """Encodings by chunk, each computed on first use."""
+    """Encodings by chunk, each computed on first use.
+
+    When the memory is full, its chunks become the old generation; those still in use
+    move back from there, the others are forgotten with the next change.
+    """
 
     def __init__(self, encode: Callable[[str], bytes], prefix: str):
-        self.encode, self.prefix = encode, prefix
+        self.encode, self.prefix, self.old = encode, prefix, {}
 
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= REMEMBERED_CHUNKS:
+            self.old = dict(self)
             self.clear()
-        ids = self[chunk] = self.encode(self.prefix + chunk)
+        ids = self.old.get(chunk)
+        if ids is None:
+            ids = self.encode(self.prefix + chunk)
+        self[chunk] = ids
         return ids
 
 

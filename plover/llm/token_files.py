@@ -13,11 +13,12 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs, ipc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -103,6 +104,12 @@ def id_encoder(vocabulary: str) -> ChunkEncoder:
         tokenizer.encode(chunk, add_special_tokens=False).ids, "<u2").tobytes())
 
 
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: Broadcast) -> ChunkEncoder:
+    """The encoder, which a Python worker keeps for its next tasks."""
+    return id_encoder(vocabulary.value)
+
+
 def write_token_files(docs: DataFrame, vocabulary: str, folder: str) -> DataFrame:
     """Encode ``text`` and write the token files; return one row per file.
 
@@ -121,7 +128,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str) -> DataFram
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 if writer is None:
                     path = f"{folder}/part-{part:06d}-{uuid.uuid4().hex}.arrow"
-                    writer, encode = _Writer(path), id_encoder(shared.value)
+                    writer, encode = _Writer(path), _encoder(shared)
                 ids = np.frombuffer(encode(text.as_py() or ""), "<u2")
                 writer.add(doc_id, np.concatenate([ids, end]))
         if writer is not None:
