@@ -10,7 +10,7 @@ from plover.functions.normalize import col_
 # Score of each exact label; other labels score null unless they are a number.
 LABEL_SCORES = {"positive": 5.0, "neutral": 2.5, "negative": 1.0}
 
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def label_score(label) -> Column:

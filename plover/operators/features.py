@@ -9,7 +9,9 @@ a sparse vector becomes (index, value) rows without a Python UDF.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import HashingTF, IDF, StopWordsRemover, StringIndexer, Tokenizer, VectorAssembler
+from pyspark.ml.feature import (
+    HashingTF, IDF, SQLTransformer, StopWordsRemover, StringIndexer, Tokenizer, VectorAssembler,
+)
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -101,8 +103,13 @@ def feature_stages(index_airline: bool, num_features: int = NUM_FEATURES) -> lis
     stages = []
     side = list(SIDE_FEATURES)
     if index_airline:
-        stages.append(StringIndexer(inputCol="airline", outputCol="airline_index",
-                                    handleInvalid="keep", stringOrderType="frequencyDesc"))
+        # The sum sheds the index's category list: trees then treat it as a number and
+        # need no more bins than airlines.
+        stages += [
+            StringIndexer(inputCol="airline", outputCol="airline_code",
+                          handleInvalid="keep", stringOrderType="frequencyDesc"),
+            SQLTransformer(statement="SELECT *, airline_code + 0D AS airline_index FROM __THIS__"),
+        ]
     stages += text_stages(num_features=num_features)
     stages += [
         IDF(inputCol="tf", outputCol="tfidf"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plover.functions.normalize import normalize_name, utc_date
+from plover.functions.normalize import normalize_label, utc_date
 from plover.functions.scores import normalized_score
 
 
@@ -69,7 +69,7 @@ def top_retweeted(current: DataFrame, k: int = 10) -> DataFrame:
 
 def author_activity(current: DataFrame) -> DataFrame:
     """Per author (handle trimmed and lower-cased): tweets, negatives, airlines, period."""
-    author = normalize_name("name")
+    author = normalize_label("name")
     rows = current.select(author.alias("author"), "tweet_id", "sentiment", "airline", "tweet_created")
     rows = rows.filter(F.col("author").isNotNull() & (F.col("author") != ""))
     return rows.groupBy("author").agg(
@@ -81,16 +81,16 @@ def author_activity(current: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_authors(clean_with_name: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct names per airline and day, rows exact.
+def approx_distinct_authors(clean_with_name: DataFrame, log_registers: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct names per airline and day, rows exact.
 
-    A relative standard deviation of 1% keeps estimates well inside 5%, with a
-    fixed 16K-register sketch per group whatever the group's size.
+    The sketch holds small sets exactly; beyond them 2^14 registers keep the
+    standard error under 1%, whatever the group's size.
     """
     rows = clean_with_name.filter(F.col("tweet_created").isNotNull() & F.col("name").isNotNull())
     return rows.groupBy("airline", utc_date("tweet_created").alias("day")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("name", rsd).cast("double").alias("authors_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("name", log_registers)).cast("double").alias("authors_estimate"),
     )
 
 

@@ -218,7 +218,7 @@ NUMBER_PATTERN = r"([+-]?[0-9]+(?:\.[0-9]+)?)"
 
 def coordinate_pattern() -> str:
     ws = WHITE_SPACE_CLASS
-    return rf"^\[{ws}*{NUMBER_PATTERN}{ws}*,{ws}*{NUMBER_PATTERN}{ws}*\]$"
+    return rf"^\[{ws}*{NUMBER_PATTERN}{ws}*,{ws}*{NUMBER_PATTERN}{ws}*\]\z"
 
 
 def parse_coordinates(tweets: DataFrame) -> DataFrame:

@@ -133,22 +133,23 @@ def _basket_parse(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return exports.basket_export_rows(lines), exports.basket_export_quarantine(lines)
 
 
-def _read_rows(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
-    rows = spark.read.option("basePath", f"{target}/rows").parquet(f"{target}/rows")
-    return rows.select(*columns)
+def _read_rows(parsed: DataFrame, target: str, columns: list[str]) -> DataFrame:
+    """The rows at ``target``, which may be none yet, with the types of ``parsed``."""
+    reader = parsed.sparkSession.read.schema(parsed.schema)
+    return reader.option("basePath", f"{target}/rows").parquet(f"{target}/rows").select(*columns)
 
 
 def ingest_tweet_runs(lines: DataFrame, target: str) -> DataFrame:
     """One run of the restartable tweet ingest into ``target``; returns the target's rows."""
     ingest_run(lines, target, _tweet_parse)
-    return _read_rows(lines.sparkSession, target, INCREMENTAL_TWEET_COLUMNS)
+    return _read_rows(_tweet_parse(lines)[0], target, INCREMENTAL_TWEET_COLUMNS)
 
 
 def ingest_basket_runs(lines: DataFrame, target: str) -> DataFrame:
     """One run of the restartable basket ingest into ``target``; returns the target's rows."""
     ingest_run(lines, target, _basket_parse)
     cols = ["file_name", "line_no", "basket_id", "item_id", "quantity", "added_at"]
-    return _read_rows(lines.sparkSession, target, cols)
+    return _read_rows(_basket_parse(lines)[0], target, cols)
 
 
 def incremental_ingest_tweet_files(spark: SparkSession, source_dir: str, target: str | None = None
@@ -178,6 +179,7 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timeZone": "UTC",
     "encoding": "UTF-8",
 }
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plover.functions.normalize import is_blank, normalize_label
 from plover.functions.text import classifier_words, stop_words_sql_list
 from plover.operators import classifiers as clf
 from plover.operators import evaluation
@@ -382,9 +383,9 @@ def score_unlabelled_tweets(spark: SparkSession, source_dir: str, output: str |
     fitted = clf.fit_pipeline("logistic_regression",
                               chosen_params(spark, source_dir, "logistic_regression"), rows)
     fitted.write().save(join_path(base, "model"))
-    usable = F.lower(F.trim(F.col("airline_sentiment"))).isin(*ft.LABELS)
+    usable = normalize_label("airline_sentiment").isin(*ft.LABELS)
     unlabelled = numbered.filter(
-        F.col("text").isNotNull() & (F.trim(F.col("text")) != "") & ~F.coalesce(usable, F.lit(False))
+        F.col("text").isNotNull() & ~is_blank("text") & ~F.coalesce(usable, F.lit(False))
     ).select(
         "tweet_id", "received_at", "airline", "text",
         ft.zero_filled("airline_sentiment_confidence").alias("sentiment_confidence"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plover.functions.ids import consecutive_ids
+from plover.functions.normalize import normalize_name
 from plover.functions.text import stop_words_sql_list
 from plover.operators import ranking, trends
 from plover.operators import tweets as tw
@@ -67,12 +68,20 @@ def _extremes(tweets: DataFrame) -> DataFrame:
     return ranking.best_and_worst(ranking.group_means(ranking.scored_tweets(tweets)))
 
 
-def _extreme_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Numbered tweets with text of the best and worst airline, with their tokens."""
-    numbered = read_numbered(spark, source_dir, "tweets")
-    docs = ranking.extreme_group_rows(
-        numbered, _extremes(_tweets(spark, source_dir)), leading=("row_no",)
-    )
+def _by_airline_name(tweets: DataFrame) -> DataFrame:
+    """Tweets with the spellings of an airline's name made one."""
+    return tweets.withColumn("airline", normalize_name("airline"))
+
+
+def _extreme_documents(spark: SparkSession, source_dir: str, as_stored: bool = True) -> DataFrame:
+    """Numbered tweets with text of the best and worst airline, with their tokens.
+
+    Airlines count by stored name or, unless ``as_stored``, by normalised name.
+    """
+    numbered, tweets = read_numbered(spark, source_dir, "tweets"), _tweets(spark, source_dir)
+    if not as_stored:
+        numbered, tweets = _by_airline_name(numbered), _by_airline_name(tweets)
+    docs = ranking.extreme_group_rows(numbered, _extremes(tweets), leading=("row_no",))
     return tp.with_topic_tokens(docs)
 
 
@@ -114,8 +123,9 @@ def topic_count_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- topic models
 
 
-def _fit_extreme_topics(spark: SparkSession, source_dir: str, k: int, seed: int):
-    docs = _extreme_documents(spark, source_dir)
+def _fit_extreme_topics(spark: SparkSession, source_dir: str, k: int, seed: int,
+                        as_stored: bool = True):
+    docs = _extreme_documents(spark, source_dir, as_stored)
     vocab, _ = _vocabulary_checked(docs)
     vectors = tp.count_vectors(docs, tp.vocabulary_list(vocab)).select(
         "row_no", "tweet_id", "airline", "features"
@@ -133,8 +143,8 @@ def extreme_airline_topics(spark: SparkSession, source_dir: str, k: int = TOPICS
 
 def tweet_topic_mixture(spark: SparkSession, source_dir: str, k: int = TOPICS,
                         seed: int = SEED) -> DataFrame:
-    """Each best- or worst-airline tweet's weight on each fitted topic."""
-    model, _, vectors = _fit_extreme_topics(spark, source_dir, k, seed)
+    """Each best- or worst-airline tweet's weight on each fitted topic, airlines by normalised name."""
+    model, _, vectors = _fit_extreme_topics(spark, source_dir, k, seed, as_stored=False)
     return tp.topic_mixture(model, vectors, ("row_no", "tweet_id", "airline"))
 
 
@@ -215,9 +225,10 @@ def topic_report_lines(extremes: DataFrame, topics: DataFrame) -> DataFrame:
 
 def airline_topic_report(spark: SparkSession, source_dir: str, output: str | None = None,
                          k: int = TOPICS, n_terms: int = TOP_TERMS, seed: int = SEED) -> DataFrame:
-    """Rank airlines, model the best and worst airlines' topics and write one text report."""
-    extremes = _materialise(_extremes(_tweets(spark, source_dir)))
-    topics = extreme_airline_topics(spark, source_dir, k, n_terms, seed)
+    """Rank airlines by normalised name and report the best and worst ones' topics as text."""
+    extremes = _materialise(_extremes(_by_airline_name(_tweets(spark, source_dir))))
+    model, vocab, _ = _fit_extreme_topics(spark, source_dir, k, seed, as_stored=False)
+    topics = tp.describe_topics(model, vocab, n_terms)
     lines = _materialise(topic_report_lines(extremes, _materialise(topics)))
     store.write_lines(lines, output or new_output_dir(spark, "topic-report"))
     return lines

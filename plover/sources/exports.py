@@ -38,10 +38,10 @@ TWEET_EXPORT_HEADER = ",".join(TWEET_EXPORT_COLUMNS)
 # The header line of a basket export.
 BASKET_EXPORT_HEADER = "basket_id,item_id,quantity,added_at"
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_NUMBER = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)$"
-_CREATED = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}$"
-_ADDED = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_NUMBER = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\z"
+_CREATED = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\z"
+_ADDED = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 # Quoted content: runs of non-quotes and doubled quotes, taken possessively so
 # that a doubled quote is never split into a closing quote and an opening one.
@@ -130,13 +130,14 @@ def csv_records(lines: DataFrame, header: str) -> DataFrame:
     return grouped.select(
         "file_name",
         F.col("_record").alias("line_no"),
-        F.regexp_replace(joined, "\r$", "").alias("record"),
+        F.regexp_replace(joined, r"\r\z", "").alias("record"),
     )
 
 
 def _split_record(text: str | None) -> list[str] | None:
     if text is None:
         return None
+    csv.field_size_limit(max(csv.field_size_limit(), len(text)))
     try:
         rows = list(csv.reader(io.StringIO(text, newline="")))
     except csv.Error:
@@ -209,13 +210,13 @@ def tweet_export_quarantine(lines: DataFrame) -> DataFrame:
 
 def basket_export_lines(lines: DataFrame) -> DataFrame:
     """Every basket export line that is not a header or empty, with validity and typed fields."""
-    value = F.regexp_replace("value", "\r$", "")
+    value = F.regexp_replace("value", r"\r\z", "")
     stripped = lines.select("file_name", "line_no", "value", value.alias("_v")).filter(
         (F.col("_v") != "") & (F.col("_v") != BASKET_EXPORT_HEADER)
     )
     fields = stripped.select("*", F.split("_v", ",", -1).alias("_f"))
     f = [_field("_f", i) for i in range(4)]
-    added = F.try_to_timestamp(f[3], F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'"))
+    added = F.try_to_timestamp(f[3], F.lit("yyyy-MM-dd'T'HH:mm:ssX"))
     valid = (
         (F.size("_f") >= 4)
         & (f[0] != "")
@@ -250,7 +251,7 @@ def legacy_line_pairs(lines: DataFrame, header: str = TWEET_EXPORT_HEADER) -> Da
 
     Trailing empty fields do not count towards the 11 a line needs.
     """
-    fields = F.split(F.regexp_replace("value", ",+$", ""), ",", -1)
+    fields = F.split(F.regexp_replace("value", r",+\z", ""), ",", -1)
     kept = lines.filter(F.col("value") != header).select("file_name", "line_no", fields.alias("_f"))
     return kept.filter(F.size("_f") >= 11).select(
         "file_name", "line_no", _field("_f", 5).alias("airline"), _field("_f", 10).alias("text")
