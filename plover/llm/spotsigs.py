@@ -76,6 +76,7 @@ def with_next(docs: DataFrame) -> DataFrame:
         F.struct("id", "hash").alias("to"), F.floor(F.col("n_chars") / 3).alias("take"))
     gifts_due = ranked.select("id", "hash", "rank").join(receivers, "rank").drop("rank")
     printed = rows.withColumn("prints", signatures(F.col("text"))).repartition("id", "hash")
+    # Both uses below need the same columns, so that Spark moves the texts once for both.
     copy = F.row_number().over(Window.partitionBy("id", "hash").orderBy("id"))
     gifts = (
         printed.withColumn("copy", copy).where("copy = 1")
@@ -89,7 +90,8 @@ def with_next(docs: DataFrame) -> DataFrame:
         F.substr("text", F.lit(1), (n_chars - F.floor(n_chars / 3)).cast("int")), F.col("gift"))
     return (
         printed.join(gifts, ["id", "hash"])
-        .select("doc_id", n_chars.cast("long").alias("n_chars"), edited.alias("edited"),
+        .select(F.when(F.col("id") != "", F.col("id").cast(docs.schema["doc_id"].dataType)).alias("doc_id"),
+                n_chars.cast("long").alias("n_chars"), edited.alias("edited"),
                 "prints", "next_prints")
         .withColumn("edited_prints", signatures(F.col("edited")))
     )
