@@ -12,7 +12,6 @@ import math
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from plover.functions.normalize import trim_ws, utc_date
 from plover.sources.tables import BASKET_COLUMNS
@@ -139,27 +138,27 @@ def pair_cooccurrence(itemsets: DataFrame, n_baskets: int) -> DataFrame:
 def recommend(baskets: DataFrame, rules: DataFrame, k: int = 3, rules_small: bool = True) -> DataFrame:
     """Up to k items per basket from the rules whose antecedent the basket holds.
 
-    Each basket item meets the rules whose antecedent contains it; a rule
-    applies where all its antecedent items were met. Rules whose consequent the
-    basket already holds are dropped against the basket's own item list before
-    any aggregation, so no second pass over the baskets is needed. The rules
-    table is joined by broadcast when the caller has checked that it is small.
+    Each rule waits at the rarest item of its antecedent, so a basket meets it
+    at most once and a very common item has few rules waiting. The basket's own
+    item list then says whether the rule applies and its consequent is new. The
+    rules, one row each, are joined by broadcast when the caller has checked
+    that they are few.
     """
-    rule_items = rules.select(
-        "antecedent", F.col("consequent")[0].alias("candidate"), "confidence", "lift",
-        F.size("antecedent").alias("_k"), F.explode("antecedent").alias("item"),
+    baskets_with = baskets.select(F.explode("items").alias("item")).groupBy("item").agg(
+        F.count(F.lit(1)).alias("_baskets"))
+    waiting = (
+        rules.select("antecedent", F.col("consequent")[0].alias("candidate"), "confidence", "lift",
+                     F.explode("antecedent").alias("item"))
+        .join(baskets_with, "item")
+        .groupBy("antecedent", "candidate", "confidence", "lift")
+        .agg(F.min_by("item", F.struct("_baskets", "item")).alias("item"))
     )
     if rules_small:
-        rule_items = F.broadcast(rule_items)
+        waiting = F.broadcast(waiting)
     held = baskets.select("basket_id", "items", F.explode("items").alias("item"))
-    met = (
-        held.join(rule_items, "item")
-        .filter(~F.array_contains("items", F.col("candidate")))
-        .groupBy("basket_id", "antecedent", "candidate", "confidence", "lift", "_k")
-        .agg(F.count(F.lit(1)).alias("_met"))
-    )
-    fresh = met.filter(F.col("_met") == F.col("_k"))
-    best = fresh.groupBy("basket_id", "candidate").agg(
+    applies = (F.size(F.array_except("antecedent", "items")) == 0) & ~F.array_contains(
+        "items", F.col("candidate"))
+    best = held.join(waiting, "item").filter(applies).groupBy("basket_id", "candidate").agg(
         F.max(F.struct("confidence", "lift")).alias("_best")
     )
     order = [F.desc("_best.confidence"), F.desc("_best.lift"), F.asc("candidate")]
@@ -205,49 +204,16 @@ def basket_timelines(lines: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     )
 
 
-HEAVY_SCHEMA = T.StructType(
-    [T.StructField("item_id", T.StringType()), T.StructField("count", T.LongType()),
-     T.StructField("lines", T.LongType())]
-)
-
-
-def _heavy_hitters(share: float):
-    def per_partition(batches):
-        import pandas as pd
-
-        counts = None
-        lines = 0
-        for batch in batches:
-            items = batch["item_id"].dropna()
-            lines += len(items)
-            vc = items.value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or lines == 0:
-            return
-        kept = counts[counts >= share * lines]
-        yield pd.DataFrame({"item_id": kept.index.astype(object), "count": kept.values.astype("int64"),
-                            "lines": 0})
-        yield pd.DataFrame({"item_id": [None], "count": [0], "lines": [lines]})
+def heavy_items(lines: DataFrame, share: float = 0.01) -> DataFrame:
+    """Items on at least ``share`` of the lines with an item, with their number of lines.
 
-    return per_partition
-
-
-def approx_top_items(lines: DataFrame, share: float = 0.01, error: float = 0.005) -> DataFrame:
-    """Items on at least ``share`` of the non-null lines, counts within ``error`` of the lines.
-
-    Each task counts its own lines with pandas and keeps only items on at least
-    ``error`` of them, so at most ``1/error`` counters per task reach the
-    shuffle. An item missing from a task's list is under-counted there by less
-    than ``error`` of that task's lines, so every estimate is low by less than
-    ``error`` of all lines, and any item on ``share + error`` is reported.
+    Every task counts its own lines first, so at most one row per task and item
+    is shuffled and the counts can be exact.
     """
-    partial = lines.select("item_id").mapInPandas(_heavy_hitters(error), HEAVY_SCHEMA)
-    partial = partial.groupBy("item_id").agg(F.sum("count").alias("count"), F.sum("lines").alias("lines"))
-    partial = partial.cache()
-    total = partial.filter(F.col("item_id").isNull()).agg(F.sum("lines")).first()[0] or 0
-    return partial.filter(F.col("item_id").isNotNull() & (F.col("count") >= share * total)).select(
-        "item_id", F.col("count").cast("double").alias("lines_estimate")
-    )
+    total = lines.agg(F.count("item_id")).first()[0]
+    counts = lines.filter(F.col("item_id").isNotNull()).groupBy("item_id").agg(
+        F.count(F.lit(1)).cast("double").alias("lines_estimate"))
+    return counts.filter(F.col("lines_estimate") >= share * total)
 
 
 def item_units(lines: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Term hashing uses Spark ML's ``HashingTF`` (MurmurHash3 x86 32-bit, seed 42,
 over UTF-8 bytes), so slots agree with a fitted ``PipelineModel``. Long-form
-views of vectors go through their JSON form, which keeps the work in the JVM:
-a sparse vector becomes (index, value) rows without a Python UDF.
+views read the indices and values that a vector column stores, without a
+Python UDF.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.ml.feature import (
 )
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from plover.functions.text import ENGLISH_STOP_WORDS
 
@@ -25,22 +24,6 @@ LABELS = ("negative", "neutral", "positive")
 # Category tables above this many values are joined by shuffle instead of broadcast.
 BROADCAST_CATEGORIES = 1_000_000
 
-_VECTOR_JSON = T.StructType(
-    [
-        T.StructField(
-            "v",
-            T.StructType(
-                [
-                    T.StructField("type", T.IntegerType()),
-                    T.StructField("size", T.IntegerType()),
-                    T.StructField("indices", T.ArrayType(T.IntegerType())),
-                    T.StructField("values", T.ArrayType(T.DoubleType())),
-                ]
-            ),
-        )
-    ]
-)
-
 
 def join_categories(rows: DataFrame, table: DataFrame, on: str, how: str = "left") -> DataFrame:
     """Join a per-value table, broadcasting it only when its row count is under the bound."""
@@ -125,8 +108,7 @@ def features_pipeline(index_airline: bool, num_features: int = NUM_FEATURES) ->
 def vector_entries(df: DataFrame, vector: str, keep: list[str], index: str = "slot",
                    value: str = "value") -> DataFrame:
     """One row per stored entry of a sparse or dense vector column."""
-    parsed = df.select(*keep, F.from_json(F.to_json(F.struct(F.col(vector).alias("v"))), _VECTOR_JSON)
-                       .getField("v").alias("_v"))
+    parsed = df.select(*keep, F.unwrap_udt(F.col(vector)).alias("_v"))
     idx = F.coalesce(
         F.col("_v.indices"),
         F.sequence(F.lit(0), F.greatest(F.size("_v.values") - 1, F.lit(-1))),

@@ -6,7 +6,6 @@ Each job takes a Spark session and the folder holding ``basket_lines.parquet``
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +14,9 @@ from plover.session import new_output_dir
 from plover.sources import store
 from plover.sources.tables import read_table
 
-# Rules beyond this many rows are joined by shuffle instead of broadcast.
-BROADCAST_RULES = 2_000_000
+# Rules beyond this many rows are joined by shuffle instead of broadcast. A rule is one row
+# of a few item codes and three numbers, a few hundred bytes.
+BROADCAST_RULES = 200_000
 
 
 def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -24,8 +24,9 @@ def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _baskets(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Transactions, persisted because FP-growth passes over them twice."""
-    return bk.basket_item_lists(_lines(spark, source_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    """Transactions, stored because FP-growth passes over them twice."""
+    return store.write_and_read(bk.basket_item_lists(_lines(spark, source_dir)),
+                                new_output_dir(spark, "baskets"))
 
 
 BASKET_ITEM_LISTS_SQL = """
@@ -145,8 +146,9 @@ def item_pair_cooccurrence(spark: SparkSession, source_dir: str, min_support: fl
 
 
 def basket_recommendations(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
+    """Up to ``k`` further items for each basket, from the rules that its items satisfy."""
     baskets = _baskets(spark, source_dir)
-    rules = bk.association_rules(baskets).persist(StorageLevel.MEMORY_AND_DISK)
+    rules = store.write_and_read(bk.association_rules(baskets), new_output_dir(spark, "rules"))
     small = rules.count() <= BROADCAST_RULES
     return bk.recommend(baskets, rules, k, rules_small=small)
 
@@ -156,7 +158,8 @@ def basket_timelines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_top_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    return bk.approx_top_items(_lines(spark, source_dir))
+    """Items on at least one percent of all basket lines."""
+    return bk.heavy_items(_lines(spark, source_dir))
 
 
 def daily_item_units(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -191,8 +194,8 @@ def daily_frequent_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
 def mine_basket_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Frequent itemsets read straight from raw export lines by comma position."""
     pairs = bk.legacy_basket_pairs(read_table(spark, source_dir, "basket_text"))
-    baskets = bk.basket_item_lists(pairs).persist(StorageLevel.MEMORY_AND_DISK)
-    return bk.frequent_itemsets(baskets)
+    return bk.frequent_itemsets(
+        store.write_and_read(bk.basket_item_lists(pairs), new_output_dir(spark, "baskets")))
 
 
 def basket_report_lines(itemsets_top: DataFrame, rules_top: DataFrame) -> DataFrame:
@@ -226,10 +229,14 @@ def basket_mining_report(spark: SparkSession, source_dir: str, output: str | Non
     """Write the top-10 itemsets and rules report as one text file; fail if it exists."""
     baskets = _baskets(spark, source_dir)
     model = bk.fit_fpgrowth(baskets)
-    itemsets = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("long"))
+    mined = model.freqItemsets.persist()  # the rules are derived from the same itemsets
+    itemsets = mined.select(F.array_sort("items").alias("items"), F.col("freq").cast("long"))
     rules = model.associationRules.select(
         F.array_sort("antecedent").alias("antecedent"), "consequent", F.col("confidence").cast("double")
     )
-    lines = basket_report_lines(bk.top_itemsets(itemsets), bk.top_rules(rules)).cache()
+    lines = store.write_and_read(
+        basket_report_lines(bk.top_itemsets(itemsets), bk.top_rules(rules)),
+        new_output_dir(spark, "basket-report-lines"))
+    mined.unpersist()
     store.write_lines(lines, output or new_output_dir(spark, "basket-report"))
     return lines

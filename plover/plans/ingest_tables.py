@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from plover.session import new_output_dir
 from plover.sources import exports
 from plover.sources import store
-from plover.sources.tables import TWEETS_SCHEMA, read_table
+from plover.sources.files import read_lines
+from plover.sources.tables import SCHEMAS, TWEETS_SCHEMA, read_table, table_path
 
 # DuckDB statements of the same results over views of the raw line tables.
 INGEST_BASKET_FILES_SQL = r"""
@@ -77,6 +78,29 @@ def ingest_basket_files(spark: SparkSession, source_dir: str, output: str | None
     return spark.read.parquet(f"{out}/rows")
 
 
+def load_export_files(spark: SparkSession, folder: str, tweet_files: str | None = None,
+                      basket_files: str | None = None) -> None:
+    """Read CSV export files into the tables in ``folder`` that all jobs take.
+
+    ``tweet_files`` and ``basket_files`` are paths of files or folders. The first
+    becomes ``tweet_lines`` (the lines as they are) and ``tweets`` (the valid
+    records, received now), the second ``basket_text`` and ``basket_lines``. Fails
+    if a table exists.
+    """
+    def store_table(rows: DataFrame, name: str) -> DataFrame:
+        columns = [F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields]
+        rows.select(*columns).write.mode("errorifexists").parquet(table_path(folder, name))
+        return read_table(spark, folder, name)
+
+    if tweet_files:
+        lines = store_table(read_lines(spark, tweet_files), "tweet_lines")
+        rows = exports.tweet_export_rows(lines)
+        store_table(rows.withColumn("received_at", F.current_timestamp()), "tweets")
+    if basket_files:
+        lines = store_table(read_lines(spark, basket_files), "basket_text")
+        store_table(exports.basket_export_rows(lines), "basket_lines")
+
+
 def line_row_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Consecutive ids from 0 for every raw tweet line, in file order."""
     return exports.line_ids(read_table(spark, source_dir, "tweet_lines"))

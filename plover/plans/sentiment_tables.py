@@ -194,6 +194,13 @@ def _sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 _CHOSEN: dict[tuple, dict] = {}
 
 
+def _table_state(spark: SparkSession, source_dir: str) -> int:
+    """A checksum of the tweets table's files, their sizes and times; no column is read."""
+    files = _tweets(spark, source_dir).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0]
+
+
 def _tuned(spark: SparkSession, source_dir: str, model: str) -> list[tuple[dict, float]]:
     """Cross-validated scores of every candidate, on precomputed feature vectors."""
     train, _ = _sides(_feature_rows(spark, source_dir).select("row_no", "label", "features"))
@@ -202,15 +209,15 @@ def _tuned(spark: SparkSession, source_dir: str, model: str) -> list[tuple[dict,
         scored = clf.cross_validate(model, train)
     finally:
         train.unpersist()
-    _CHOSEN[(source_dir, model)] = scored[clf.choose(scored)][0]
     return scored
 
 
 def chosen_params(spark: SparkSession, source_dir: str, model: str) -> dict:
-    """The tuned candidate of one family, tuned once per source folder and process."""
-    key = (source_dir, model)
+    """The tuned candidate of one family, tuned again only when the table's files have changed."""
+    key = (source_dir, model, _table_state(spark, source_dir))
     if key not in _CHOSEN:
-        _tuned(spark, source_dir, model)
+        scored = _tuned(spark, source_dir, model)
+        _CHOSEN[key] = scored[clf.choose(scored)][0]
     return _CHOSEN[key]
 
 

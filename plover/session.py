@@ -37,25 +37,8 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/plover-output/{name}-{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that Python file functions can use the path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the file system Hadoop resolves for it."""
-    jvm = spark._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
-
-
 def join_path(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/")] + [p.strip("/") for p in parts])
 
 
-__all__ = ["shared_dir", "new_output_dir", "local_path", "path_exists", "join_path"]
+__all__ = ["shared_dir", "new_output_dir", "join_path"]

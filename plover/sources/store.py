@@ -61,6 +61,16 @@ def write_next(df: DataFrame, base: str) -> str:
     return path
 
 
+def write_and_read(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` at ``path``, a new folder, and read it back.
+
+    What follows reads files that every executor can reach, so it neither computes
+    ``df`` again nor holds memory for it.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_lines(lines: DataFrame, path: str, order: str = "line_no", text: str = "line") -> None:
     """Write numbered report lines, in order, as one text file; fail if the folder exists.
 
