@@ -119,16 +119,20 @@ def _buckets(batches):
 
 
 def _close_in_bucket(ids: np.ndarray, signs: np.ndarray) -> list[tuple[int, int]]:
-    """Links that join the documents of one bucket whose signatures are close."""
+    """Links that join the documents of one bucket whose signatures are close.
+
+    ``ids`` are in ascending order. All documents that close signatures join are linked
+    to the first of them, which leaves little to do for joining the buckets' groups.
+    """
     if len(ids) > BUCKET_DOCUMENTS:
         return [(int(i), int(ids[0])) for i in ids[1:]]
     links, left = [], np.arange(len(ids))
     while len(left):
-        reached, left = [left[0]], left[1:]
+        first, reached, left = int(ids[left[0]]), [left[0]], left[1:]
         while reached and len(left):
             at = reached.pop()
             near = (signs[left] != signs[at]).sum(axis=1) <= MAX_DIFFERENCES
-            links += [(int(ids[i]), int(ids[at])) for i in left[near]]
+            links += [(int(ids[i]), first) for i in left[near]]
             reached += list(left[near])
             left = left[~near]
     return links
@@ -169,13 +173,14 @@ def _close(batches):
 def links_between(ids: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Links that join exactly those documents whose full sets are similar enough.
 
-    Every pair is compared unless earlier links already join its documents.
+    Every pair is compared unless similar pairs already join its documents. Joined
+    documents are each linked to the one with the smallest id.
     """
     sizes = np.array([len(s) for s in sets])
     starts = np.r_[0, np.cumsum(sizes)]
     _, numbers = np.unique(np.concatenate(sets), return_inverse=True)
     present = np.zeros(numbers.max() + 1, bool)
-    part, links = np.arange(len(ids)), []
+    part = np.arange(len(ids))
     for i in range(len(ids) - 1):
         apart = np.flatnonzero(part[i + 1 :] != part[i]) + i + 1
         if not len(apart):
@@ -191,9 +196,10 @@ def links_between(ids: list[int], sets: list[np.ndarray]) -> list[tuple[int, int
         union = sizes[i] + sizes[apart] - shared
         for j in apart[100 * shared >= MIN_SIMILARITY_PERCENT * union]:
             if part[j] != part[i]:
-                links.append((int(ids[i]), int(ids[j])))
                 part[part == part[j]] = part[i]
-    return links
+    least = np.full(len(ids), np.iinfo(np.int64).max)
+    np.minimum.at(least, part, ids)
+    return [(int(a), int(b)) for a, b in zip(ids, least[part]) if a != b]
 
 
 def _confirm(rows):
