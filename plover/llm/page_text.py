@@ -2,9 +2,11 @@
 
 All text blocks that share a root-to-leaf path of tags play the same part on a page.
 Per path the text length and the punctuation are added up and divided by the number
-of blocks. Both ratios are smoothed over the blocks in page order and multiplied, and
-the paths that score above a share of the mean hold the content. Blocks that the page
-itself marks as something else, such as menus and adverts, take no part.
+of blocks. Both ratios are smoothed over the blocks in page order and multiplied; blocks
+that are nothing but links score 0. ``<article>`` and ``<main>`` raise the score of what
+they hold. The paths that score above a share of the mean hold the content, and a
+heading belongs to the text under it. Blocks that the page itself marks as something
+else, such as menus and adverts, take no part.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ _TOKEN = re.compile(
     r"|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)", re.S)
 _MARK = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORDS = re.compile(r"[A-Za-z]+")
+_WORD = re.compile(r"\w")
 _PUNCTUATION = re.compile(r"[.,;:!?]")
 
 #: Elements whose content is not markup.
@@ -39,6 +42,9 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 CLOSED_BY = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"},
              "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"},
              "option": {"option"}}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: End of the path of blocks that are nothing but links.
+LINK = "/a"
 ARTICLE = {"article", "main"}
 ASIDE = {"nav", "footer", "aside", "form", "header", "button", "select", "dialog", "menu", "head"}
 #: Words in a class, id or role that mark a part of the page as no main text.
@@ -51,6 +57,8 @@ ASIDE_WORDS = {
 }
 SMOOTHED_BLOCKS = 1
 MIN_SCORE_SHARE = 0.5
+#: Factor for text where the content is expected; it keeps lists and other short blocks.
+ARTICLE_WEIGHT = 16
 
 
 class _Element:
@@ -66,19 +74,30 @@ class _Element:
             words & ASIDE_WORDS and tag not in ARTICLE | {"html", "body"})
 
 
-def blocks(page: str) -> list[tuple[_Element, str]]:
-    """The page's text blocks in order, each with the element that holds it."""
+def blocks(page: str) -> list[tuple[_Element, str, str]]:
+    """The page's text blocks in order: the element that holds each, its path and its text."""
     root = _Element("", "", None)
-    open_elements, found, parts, at = [root], [], [], 0
+    open_elements, found, parts, plain, at = [root], [], [], [], 0
+    in_link = False
 
     def end_block():
+        nonlocal in_link
         text = " ".join(html.unescape("".join(parts)).split())
-        parts.clear()
         if text:
-            found.append((open_elements[-1], text))
+            element = open_elements[-1]
+            linked = len(plain) < len(parts) and not _WORD.search(html.unescape("".join(plain)))
+            found.append((element, element.path + LINK if linked else element.path, text))
+        parts.clear()
+        plain.clear()
+        in_link = False  # a link that is never closed must not take in the rest of the page
+
+    def add(text: str):
+        parts.append(text)
+        if not in_link:
+            plain.append(text)
 
     while token := _TOKEN.search(page, at):
-        parts.append(page[at : token.start()])
+        add(page[at : token.start()])
         at = token.end()
         closing, tag, rest = token[1], (token[2] or "").lower(), token[3] or ""
         if not tag:
@@ -87,9 +106,10 @@ def blocks(page: str) -> list[tuple[_Element, str]]:
             end = re.compile(f"</{tag}[^>]*(?:>|\\Z)", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif tag in INLINE:
-            continue
+            if tag == "a":
+                in_link = not closing and "href" in rest.lower()
         elif tag in VOID:
-            parts.append(" ")
+            add(" ")
         elif closing:
             end_block()
             depth = next((i for i in range(len(open_elements) - 1, 0, -1)
@@ -102,47 +122,69 @@ def blocks(page: str) -> list[tuple[_Element, str]]:
                 open_elements.pop()
             marks = " ".join(m[2] or m[3] or m[4] or "" for m in _MARK.finditer(rest))
             open_elements.append(_Element(tag, marks, open_elements[-1]))
-    parts.append(page[at:])
+    add(page[at:])
     end_block()
     return found
 
 
-def _scores(candidates: list[tuple[_Element, str]]) -> list[float]:
+def _scores(found: list[tuple[_Element, str, str]]) -> list[float]:
     """The fused, smoothed tag-path ratio of each block."""
     totals = defaultdict(lambda: [0, 0, 0])
-    for element, text in candidates:
-        total = totals[element.path]
+    for _, path, text in found:
+        total = totals[path]
         total[0] += len(text)
         total[1] += len(_PUNCTUATION.findall(text)) + 1
         total[2] += 1
-    ratios = [[totals[e.path][i] / totals[e.path][2] for e, _ in candidates] for i in (0, 1)]
+    ratios = [[totals[path][i] / totals[path][2] for _, path, _ in found] for i in (0, 1)]
     smooth = []
     for ratio in ratios:
         near = [ratio[max(0, i - SMOOTHED_BLOCKS) : i + SMOOTHED_BLOCKS + 1] for i in range(len(ratio))]
         smooth.append([sum(x) / len(x) for x in near])
-    return [length * marks for length, marks in zip(*smooth)]
+    return [0.0 if path.endswith(LINK) else length * marks
+            for length, marks, (_, path, _) in zip(*smooth, found)]
 
 
-def main_text(page: str | None) -> str:
-    """The article's text, its blocks joined by a space; empty if there is none."""
-    candidates = [(e, text) for e, text in blocks(page or "") if not e.aside]
-    if not candidates:
-        return ""
-    scores = _scores(candidates)
-    articles: dict[_Element, float] = defaultdict(float)
-    for (element, _), score in zip(candidates, scores):
-        if element.article:
-            articles[element.article] += score
-    if articles:  # the page says where its text is; the scores say which article is the main one
-        best = max(articles, key=articles.get)
-        return " ".join(text for e, text in candidates if e.article is best)
-    paths = defaultdict(list)
-    for (element, _), score in zip(candidates, scores):
-        paths[element.path].append(score)
+def _content(body: list[tuple[_Element, str, str]]) -> list[bool]:
+    """Which of the blocks are on a path that holds content."""
+    scores = _scores(body)
+    if not any(scores):
+        return [True] * len(body)
     least = MIN_SCORE_SHARE * sum(scores) / len(scores)
-    content = {path for path, found in paths.items() if sum(found) / len(found) >= least}
-    held = [i for i, (e, _) in enumerate(candidates) if e.path in content]
-    return " ".join(text for _, text in candidates[held[0] : held[-1] + 1])
+
+    def chosen(weights: list[float]) -> list[bool]:
+        paths = defaultdict(list)
+        for (_, path, _), score, weight in zip(body, scores, weights):
+            paths[path].append(score * weight)
+        return [sum(paths[path]) / len(paths[path]) >= least for _, path, _ in body]
+
+    in_articles = sum(score for (element, _, _), score in zip(body, scores) if element.article)
+    if in_articles:  # the more of the page they hold, the less likely is content elsewhere
+        elsewhere = 1 - in_articles / sum(scores)
+        return chosen([ARTICLE_WEIGHT if element.article else elsewhere for element, _, _ in body])
+    held = [i for i, content in enumerate(chosen([1] * len(body))) if content]
+    return [content and held[0] <= i <= held[-1]
+            for i, content in enumerate(chosen([ARTICLE_WEIGHT] * len(body)))]
+
+
+def main_text(page: str | None) -> str:
+    """The page's main text, its blocks joined by a space; empty if there is none."""
+    candidates = [block for block in blocks(page or "") if not block[0].aside]
+    body = [block for block in candidates if block[0].tag not in HEADINGS]
+    if not body:
+        return " ".join(text for _, _, text in candidates)
+    content = _content(body)
+    kept, headed, next_kept = [], 0, False
+    for element, _, text in reversed(candidates):
+        if element.tag not in HEADINGS:
+            next_kept = content.pop()
+            headed = 7 if next_kept else headed
+        else:  # kept if there is content before the next heading of its level or above
+            level = int(element.tag[1])
+            next_kept = next_kept or level < headed
+            headed = min(headed, level)
+        if next_kept:
+            kept.append(text)
+    return " ".join(reversed(kept))
 
 
 @F.arrow_udf(T.StringType())

@@ -49,6 +49,22 @@ def test_page_text(spark):
     assert len(found) == 4
 
 
+#: Made up for the tests, as are the pages around it.
+STORY = ("<p>It rained all day, and the river, already high, rose over the lower road. "
+         "People left early, said the mayor.</p>")
+PLAIN = STORY[3:-4]
+
+
+def test_page_text_takes_all_articles_and_drops_links():
+    page = (f"<main><p class='lead'>A short introduction.</p><article><h1>Flood</h1>{STORY * 3}"
+            "<ul><li>Two roads</li><li>One bridge</li></ul>"
+            "<div class='more'><a href='/a'>Read more</a> | <a href='/b'>Send</a></div>"
+            f"<article><h2>Later</h2>{STORY}</article></article></main><article>{STORY * 2}</article>"
+            "<div>Page 1</div>")
+    assert page_text.main_text(page) == " ".join(
+        ["A short introduction. Flood", *[PLAIN] * 3, "Two roads One bridge Later", *[PLAIN] * 3])
+
+
 def test_toxicity_learns_from_labels(spark):
     rng = random.Random(3)
     texts = [(i, sentence(rng, 40) + (" you awful nasty fool" if i % 3 == 0 else "")) for i in range(900)]
