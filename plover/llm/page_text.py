@@ -6,7 +6,8 @@ of blocks. Both ratios are smoothed over the blocks in page order and multiplied
 that are nothing but links score 0. ``<article>`` and ``<main>`` raise the score of what
 they hold. The paths that score above a share of the mean hold the content, and a
 heading belongs to the text under it. Blocks that the page itself marks as something
-else, such as menus and adverts, take no part.
+else, such as menus and adverts, take no part, unless the mark is on a wrapper of the
+article or of most of the text.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ _TOKEN = re.compile(
     r"|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)", re.S)
 _MARK = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORDS = re.compile(r"[A-Za-z]+")
-_WORD = re.compile(r"\w")
+_ANY_WORD = re.compile(r"\w")
 _PUNCTUATION = re.compile(r"[.,;:!?]")
 
 #: Elements whose content is not markup.
@@ -47,14 +48,19 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 LINK = "/a"
 ARTICLE = {"article", "main"}
 ASIDE = {"nav", "footer", "aside", "form", "header", "button", "select", "dialog", "menu", "head"}
-#: Words in a class, id or role that mark a part of the page as no main text.
-ASIDE_WORDS = {
+#: Whole names in a class, id or role that mark a part of the page as no main text.
+ASIDE_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs",
-    "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies",
-    "disqus", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup",
-    "promo", "related", "search", "share", "sharing", "sidebar", "social", "sponsor",
-    "sponsored", "subscribe", "widget",
+    "complementary", "consent", "contentinfo", "cookie", "cookies", "footer", "menu", "nav",
+    "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "search", "share",
+    "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget",
+    "ad-banner", "ad-container", "cookie-banner", "cookie-consent", "cookie-notice", "main-menu",
+    "main-navigation", "nav-menu", "post-navigation", "related-posts", "search-form",
+    "share-buttons", "site-footer", "site-header", "site-navigation", "social-links",
+    "social-share", "widget-area",
 }
+#: The same for readers' comments, which can be longer than the text they are about.
+COMMENT_NAMES = {"comment", "comments", "comment-list", "comments-area", "disqus", "disqus_thread"}
 SMOOTHED_BLOCKS = 1
 MIN_SCORE_SHARE = 0.5
 #: Factor for text where the content is expected; it keeps lists and other short blocks.
@@ -62,16 +68,20 @@ ARTICLE_WEIGHT = 16
 
 
 class _Element:
-    __slots__ = ("tag", "path", "aside", "article")
+    __slots__ = ("tag", "path", "asides", "article", "comments")
 
     def __init__(self, tag: str, marks: str, parent: "_Element | None"):
         self.tag = tag
         words = {w.lower() for w in _WORDS.findall(marks)}
         self.path = (parent.path if parent else "") + f"/{tag}" + "".join(f".{w}" for w in sorted(words))
         self.article = self if tag in ARTICLE else parent and parent.article
+        names = set(marks.lower().split()) if tag not in ARTICLE | {"html", "body"} else set()
+        self.comments = not names.isdisjoint(COMMENT_NAMES)
         inside = tag == "header" and self.article is not None  # it holds the article's heading
-        self.aside = bool(parent and parent.aside) or tag in ASIDE and not inside or bool(
-            words & ASIDE_WORDS and tag not in ARTICLE | {"html", "body"})
+        #: The elements marked as no main text that hold this one, itself included.
+        self.asides = parent.asides if parent else ()
+        if tag in ASIDE and not inside or self.comments or not names.isdisjoint(ASIDE_NAMES):
+            self.asides += (self,)
 
 
 def blocks(page: str) -> list[tuple[_Element, str, str]]:
@@ -85,7 +95,7 @@ def blocks(page: str) -> list[tuple[_Element, str, str]]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             element = open_elements[-1]
-            linked = len(plain) < len(parts) and not _WORD.search(html.unescape("".join(plain)))
+            linked = len(plain) < len(parts) and not _ANY_WORD.search(html.unescape("".join(plain)))
             found.append((element, element.path + LINK if linked else element.path, text))
         parts.clear()
         plain.clear()
@@ -166,9 +176,34 @@ def _content(body: list[tuple[_Element, str, str]]) -> list[bool]:
             for i, content in enumerate(chosen([ARTICLE_WEIGHT] * len(body)))]
 
 
+def _wrappers(found: list[tuple[_Element, str, str]]) -> set[_Element]:
+    """Elements marked as no main text that hold the article or most of the scored text."""
+    inside, free, with_article, total = defaultdict(list), [0.0], set(), 0.0
+    for score, (element, _, _) in zip(_scores(found), found):
+        article = element.article
+        if article and article.asides:  # the article, or a teaser or comment marked up as one
+            with_article.update(article.asides)
+        elif article:
+            score *= ARTICLE_WEIGHT
+        total += score
+        for aside in element.asides:
+            inside[aside].append(score)
+        if not element.asides:
+            free.append(score)
+    wrappers = set()
+    for aside, scores in inside.items():
+        most = sum(scores) > total / 2
+        better = sum(scores) / len(scores) > max(free)
+        if most and (better or not aside.comments) or better and aside in with_article:
+            wrappers.add(aside)
+    return wrappers
+
+
 def main_text(page: str | None) -> str:
     """The page's main text, its blocks joined by a space; empty if there is none."""
-    candidates = [block for block in blocks(page or "") if not block[0].aside]
+    found = blocks(page or "")
+    wrappers = _wrappers(found) if any(element.asides for element, _, _ in found) else set()
+    candidates = [block for block in found if wrappers.issuperset(block[0].asides)]
     body = [block for block in candidates if block[0].tag not in HEADINGS]
     if not body:
         return " ".join(text for _, _, text in candidates)

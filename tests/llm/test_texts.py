@@ -65,6 +65,17 @@ def test_page_text_takes_all_articles_and_drops_links():
         ["A short introduction. Flood", *[PLAIN] * 3, "Two roads One bridge Later", *[PLAIN] * 3])
 
 
+def test_page_text_survives_marked_wrappers():
+    article, menu = f"<article>{STORY * 2}</article>", "<nav><a href='/'>Home</a></nav>"
+    for wrapper in ("div class='site has-sidebar'", "div class='comments-open'", "div id='search'", "form"):
+        for inner in (article, f"<div>{STORY * 2}</div>"):
+            page = f"<{wrapper}>{menu}{inner}<footer>All rights reserved.</footer></{wrapper.split()[0]}>"
+            assert page_text.main_text(page) == f"{PLAIN} {PLAIN}", wrapper
+    comments = "<article><p>I agree, and so does everyone here.</p></article>" * 90
+    for inner in (article, f"<div>{STORY * 2}</div>"):
+        assert page_text.main_text(f"{inner}<div id='comments'>{comments}</div>") == f"{PLAIN} {PLAIN}"
+
+
 def test_toxicity_learns_from_labels(spark):
     rng = random.Random(3)
     texts = [(i, sentence(rng, 40) + (" you awful nasty fool" if i % 3 == 0 else "")) for i in range(900)]
