@@ -23,7 +23,19 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN_START = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?= ?[A-Z0-9])")
+#: Characters of an account number by country, spaces apart.
+_IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}.items() for country in countries.split()}
+_IBAN_RESTS = {length: re.compile(r"(?: ?[A-Z0-9]){%d}(?![A-Za-z0-9])" % (length - 4))
+               for length in set(_IBAN_LENGTHS.values())}
+#: For countries without a known length: all that may belong to the number.
+_IBAN_REST = re.compile(r"(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
 _SECRET = re.compile(r"(?<![A-Za-z0-9])(?=[a-f0-9]*[0-9])(?=[a-f0-9]*[a-f])[a-f0-9]{32,64}(?![A-Za-z0-9])")
 _CONTEXT = {
     "email": re.compile(r"mail|contact|kontakt|correo|courriel", re.I),
@@ -68,6 +80,16 @@ def _emails(text: str):
             yield "email", start, free
 
 
+def _ibans(text: str):
+    at = 0
+    while start := _IBAN_START.search(text, at):
+        at = start.end()
+        rest = _IBAN_RESTS.get(_IBAN_LENGTHS.get(start[0][:2]), _IBAN_REST).match(text, at)
+        if rest and mod_97(start[0] + rest[0]):
+            at = rest.end()
+            yield "iban", start.start(), at
+
+
 def _proposed(text: str):
     if "@" in text:
         yield from _emails(text)
@@ -83,9 +105,7 @@ def _proposed(text: str):
         for m in _PHONE.finditer(text):
             if 9 <= len(_digits(m[0])) <= 15:
                 yield "phone", *m.span()
-    for m in _IBAN.finditer(text):
-        if mod_97(m[0]):
-            yield "iban", *m.span()
+    yield from _ibans(text)
     for m in _SECRET.finditer(text):
         yield "secret", *m.span()
 

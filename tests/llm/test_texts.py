@@ -19,6 +19,13 @@ def test_checksums_decide_on_cards_and_accounts():
     assert not [k for k, _ in kinds("iban GB83WEST12345698765432") if k == "iban"]
 
 
+def test_accounts_end_at_their_countrys_length():
+    # Published example numbers in made-up texts.
+    for number in ("DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947"):
+        for text in (f"pay {number} BIC COBADEFFXXX", f"{number} 500 EUR", f"REF AB12 CD34 {number} A"):
+            assert [found for kind, found in kinds(text) if kind == "iban"] == [number], text
+
+
 def test_other_kinds():
     text = "mail a.b@example.org, host 10.0.0.255 not 10.0.0.256, call +49 (30) 123-4567 é"
     assert kinds(text) == [("email", "a.b@example.org"), ("ip", "10.0.0.255"),
