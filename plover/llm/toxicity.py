@@ -83,19 +83,32 @@ def fit(samples: list[tuple[np.ndarray, int]]) -> tuple[float, np.ndarray, np.nd
     return float(w[-1]), names[kept], w[kept]
 
 
-def _sample(labels: DataFrame) -> DataFrame:
-    """The labelled rows to learn from: a bounded number of each class, by hash of the id."""
-    usable = labels.where(
+def _usable(labels: DataFrame) -> DataFrame:
+    """The labelled rows that may be learnt from."""
+    return labels.where(
         F.col("toxic").isin(0, 1) & (F.crc32(F.col("doc_id").cast("string")) % HELD_OUT != 0)
     ).select("doc_id", F.col("toxic").cast("int").alias("label"))
+
+
+def _sample(usable: DataFrame) -> DataFrame:
+    """The rows to learn from: a bounded number of each class, by hash of the id."""
     order = F.xxhash64("doc_id")
     return (usable.where("label = 1").orderBy(order, "doc_id").limit(TOXIC_SAMPLE)
             .union(usable.where("label = 0").orderBy(order, "doc_id").limit(CLEAN_SAMPLE)))
 
 
+def _sampling_bias(usable: DataFrame) -> float:
+    """Log of the sample's odds of being toxic over the odds among all usable labels."""
+    toxic, clean = usable.agg(
+        F.count(F.when(F.col("label") == 1, 1)), F.count(F.when(F.col("label") == 0, 1))).first()
+    return math.log(max(1, clean / CLEAN_SAMPLE)) - math.log(max(1, toxic / TOXIC_SAMPLE))
+
+
 def train(docs: DataFrame, labels: DataFrame) -> tuple[float, np.ndarray, np.ndarray]:
     """Fit the model on a bounded sample of labelled documents.
 
+    The sample may hold the classes in other shares than the labels do; the bias is
+    corrected for that, so that scores are probabilities at the labels' own shares.
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); other values and labels without a
     document are ignored. Without any usable label the model scores every text 0.5.
     """
@@ -116,8 +129,9 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[float, np.ndarray, np.nda
             [pa.array([bias]), pa.array([names.tobytes()]), pa.array([weights.tobytes()])],
             names=["bias", "names", "weights"])
 
+    usable = _usable(labels)
     sample = (
-        docs.select("doc_id", "text").join(F.broadcast(_sample(labels)), "doc_id")  # bounded
+        docs.select("doc_id", "text").join(F.broadcast(_sample(usable)), "doc_id")  # bounded
         .select("doc_id", "label", "text")
         .mapInArrow(hashed, "doc_id long, label int, features binary")
     )
@@ -127,7 +141,7 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[float, np.ndarray, np.nda
     )
     if not model:
         return 0.0, np.empty(0, np.uint64), np.empty(0)
-    return (model[0]["bias"], np.frombuffer(model[0]["names"], np.uint64),
+    return (model[0]["bias"] - _sampling_bias(usable), np.frombuffer(model[0]["names"], np.uint64),
             np.frombuffer(model[0]["weights"]))
 
 

@@ -99,3 +99,15 @@ def test_toxicity_learns_from_labels(spark):
     assert right > 0.95 * len(held)
     untaught = toxicity.scorer(spark, toxicity.train(docs, labels.limit(0)))
     assert {r["s"] for r in docs.select(untaught("text").alias("s")).collect()} == {0.5}
+
+
+def test_toxicity_keeps_the_labels_shares_when_sampling(spark, monkeypatch):
+    rng = random.Random(4)
+    docs = make_docs(spark, [(i, sentence(rng, 5)) for i in range(1_000)])  # nothing to learn from
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(1_000)], "doc_id long, toxic int")
+    monkeypatch.setattr(toxicity, "TOXIC_SAMPLE", 60)
+    monkeypatch.setattr(toxicity, "CLEAN_SAMPLE", 60)
+    score = toxicity.scorer(spark, toxicity.train(docs, labels))
+    mean, flagged = docs.select(score("text").alias("s")).agg(
+        F.avg("s"), F.avg((F.col("s") >= 0.5).cast("int"))).first()
+    assert 0.05 < mean < 0.2 and flagged < 0.05
