@@ -13,7 +13,9 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plover.functions.ids import consecutive_ids
 from plover.functions.normalize import trim_ws, utc_date
+from plover.operators.components import connected_components
 from plover.sources.tables import BASKET_COLUMNS
 
 DEFAULT_SUPPORT = 0.001
@@ -40,7 +42,7 @@ def min_count(n_baskets: int, min_support: float) -> int:
     return int(math.ceil(min_support * n_baskets))
 
 
-def _support_for_count(count: int, n_baskets: int) -> float:
+def support_for_count(count: int, n_baskets: int) -> float:
     """A support whose ``ceil(support * n)`` is exactly ``count``."""
     return (count - 0.5) / n_baskets
 
@@ -94,6 +96,74 @@ def rule_measures(rules: DataFrame) -> DataFrame:
     )
 
 
+def itemset_counts(baskets: DataFrame, itemsets: DataFrame, before: str | None = None) -> DataFrame:
+    """(items, freq): in how many baskets each of the given ``itemsets`` stands.
+
+    Each itemset waits at the rarest of its items, so a basket meets it at most once and
+    few wait at a common item. A basket's item list is joined once to all that it meets.
+    With ``before``, a column with the items a basket had earlier, only baskets count that
+    hold the itemset now and did not then. Itemsets in no basket are left out.
+    """
+    held = baskets.select("basket_id", F.explode("items").alias("item"))
+    rarity = held.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    waiting = (
+        itemsets.select(F.col("items").alias("wanted"), F.explode("items").alias("item"))
+        .join(rarity, "item")
+        .groupBy("wanted")
+        .agg(F.min_by("item", F.struct("n", "item")).alias("item"))
+    )
+    met = held.join(waiting, "item").groupBy("basket_id").agg(F.collect_list("wanted").alias("met"))
+
+    def holds(name: str):
+        return lambda wanted: F.size(F.array_except(wanted, F.col(name))) == 0
+
+    found = F.filter("met", holds("items"))
+    if before:
+        found = F.filter(found, lambda wanted: ~holds(before)(wanted))
+    return met.join(baskets, "basket_id").select(F.explode(found).alias("items")).groupBy("items").agg(
+        F.count(F.lit(1)).alias("freq"))
+
+
+def item_families(rules: DataFrame) -> DataFrame:
+    """(item_id, family, items): items that single-item rules connect, directly or not.
+
+    A family is named after its least item; the direction of a rule does not matter.
+    """
+    links = rules.filter(F.size("antecedent") == 1).select(
+        F.col("antecedent")[0].alias("a"), F.col("consequent")[0].alias("b"))
+    members = connected_components(links)
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("items"))
+    return members.join(sizes, "component").select(
+        F.col("node").alias("item_id"), F.col("component").alias("family"), "items")
+
+
+def earlier_and_later(baskets: DataFrame, lines: DataFrame, parts: int = 10) -> tuple[DataFrame, DataFrame]:
+    """The first ``parts - 1`` of ``parts`` shares of the baskets by their first line, and the rest.
+
+    A basket's first line is the earliest of all its lines, those without an item included;
+    equal times go by basket id. The cut lies at an exact rank, and no task ranks all baskets.
+    """
+    started = lines.groupBy("basket_id").agg(F.min("added_at").alias("_first"))
+    ranked = consecutive_ids(baskets.join(started, "basket_id"), [F.col("_first"), F.col("basket_id")], "_rank")
+    cut = (parts - 1) * ranked.count() // parts
+    return (ranked.filter(F.col("_rank") < cut).drop("_first", "_rank"),
+            ranked.filter(F.col("_rank") >= cut).drop("_first", "_rank"))
+
+
+def backtest_rules(rules: DataFrame, baskets: DataFrame) -> DataFrame:
+    """How often ``rules`` hold in baskets that they were not mined from."""
+    whole = F.array_sort(F.concat("antecedent", "consequent"))
+    asked = rules.select("antecedent", "consequent", F.col("confidence").alias("train_confidence"), whole.alias("_all"))
+    itemsets = asked.select(F.col("antecedent").alias("items")).union(asked.select("_all")).distinct()
+    counts = itemset_counts(baskets, itemsets)
+    met = counts.select(F.col("items").alias("antecedent"), F.col("freq").alias("test_baskets"))
+    hits = counts.select(F.col("items").alias("_all"), F.col("freq").alias("test_hits"))
+    joined = asked.join(met, "antecedent", "left").join(hits, "_all", "left").fillna(0, ["test_baskets", "test_hits"])
+    return joined.select(
+        "antecedent", "consequent", "train_confidence", "test_baskets", "test_hits",
+        F.when(F.col("test_baskets") > 0, F.col("test_hits") / F.col("test_baskets")).alias("test_confidence"))
+
+
 def top_itemsets(itemsets: DataFrame, k: int = 10) -> DataFrame:
     """The k most frequent itemsets; ties by the item lists, shorter prefix first."""
     order = [F.desc("freq"), F.asc("items")]
@@ -287,7 +357,7 @@ def daily_frequent_itemsets(lines: DataFrame, min_support: float = DEFAULT_SUPPO
             .alias("items")
         )
         n = sum(r["n"] for r in days if r["day"] in members)
-        found = frequent_itemsets(tagged, _support_for_count(threshold, n))
+        found = frequent_itemsets(tagged, support_for_count(threshold, n))
         results.append(
             found.select(
                 F.to_date(F.substring(F.col("items")[0], 1, 10)).alias("day"),

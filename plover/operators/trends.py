@@ -67,12 +67,50 @@ def top_retweeted(current: DataFrame, k: int = 10) -> DataFrame:
     return top.select("airline", "rank", "tweet_id", "retweet_count", "sentiment", "text")
 
 
+def _with_author(current: DataFrame) -> DataFrame:
+    """The tweets that have an author, a trimmed and lower-cased handle."""
+    rows = current.select(normalize_label("name").alias("author"), "tweet_id", "sentiment", "airline", "tweet_created")
+    return rows.filter(F.col("author").isNotNull() & (F.col("author") != ""))
+
+
+def complaint_episodes(current: DataFrame, gap_hours: float = 24) -> DataFrame:
+    """Runs of an author's tweets to an airline that hold a complaint, and how they end.
+
+    A tweet at most ``gap_hours`` after the one before belongs to the same episode. Tweets
+    within one stretch of that length always do, so every task first reduces its tweets
+    to one row per stretch. Only these are put in order, and an author with a large share
+    of all tweets is no burden to one task.
+    """
+    gap = int(gap_hours * 3_600_000_000)
+    time = F.unix_micros("tweet_created")
+    who = ["author", "airline"]
+    stretches = (
+        _with_author(current).filter(F.col("tweet_created").isNotNull())
+        .groupBy(*who, F.floor(time / F.lit(max(gap, 1))).alias("_stretch"))
+        .agg(
+            F.min("tweet_created").alias("started"), F.max("tweet_created").alias("ended"),
+            F.count(F.lit(1)).alias("tweets"), F.count_if(F.col("sentiment") == "negative").alias("negative"),
+            F.max(F.struct("tweet_created", "tweet_id", "sentiment")).alias("_last"),
+        )
+    )
+    in_order = Window.partitionBy(*who).orderBy("_stretch")
+    pause = F.unix_micros("started") - F.unix_micros(F.lag("ended").over(in_order))
+    episodes = (
+        stretches.withColumn("_new", (pause > gap).cast("long"))
+        .withColumn("_episode", F.sum("_new").over(in_order))
+        .groupBy(*who, F.coalesce("_episode", F.lit(0)).alias("_episode"))
+        .agg(F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("tweets").alias("tweets"),
+             F.sum("negative").alias("negative"), F.max("_last").alias("_last"))
+    )
+    last = F.col("_last.sentiment")
+    return episodes.filter(F.col("negative") > 0).select(
+        *who, "started", "ended", "tweets", "negative", last.alias("last_sentiment"),
+        last.isin("neutral", "positive").alias("recovered"))
+
+
 def author_activity(current: DataFrame) -> DataFrame:
     """Per author (handle trimmed and lower-cased): tweets, negatives, airlines, period."""
-    author = normalize_label("name")
-    rows = current.select(author.alias("author"), "tweet_id", "sentiment", "airline", "tweet_created")
-    rows = rows.filter(F.col("author").isNotNull() & (F.col("author") != ""))
-    return rows.groupBy("author").agg(
+    return _with_author(current).groupBy("author").agg(
         F.count_distinct("tweet_id").alias("tweets"),
         F.count_distinct(F.when(F.col("sentiment") == "negative", F.col("tweet_id"))).alias("negative"),
         F.count_distinct("airline").alias("airlines"),

@@ -34,8 +34,8 @@ SELECT basket_id, list_sort(list_distinct(list(item_id))) AS items, count(*) AS
 FROM basket_lines GROUP BY basket_id HAVING count(item_id) > 0
 """
 
-ITEMSET_CTES = """
-WITH RECURSIVE b AS (SELECT DISTINCT basket_id, item_id FROM basket_lines WHERE item_id IS NOT NULL),
+# Itemsets of the baskets in b, given as (basket_id, item_id) without repeats.
+_ITEMSETS_OF_B = """
 n AS (SELECT count(DISTINCT basket_id) AS n FROM b),
 m AS (SELECT CAST(ceil(0.001 * n) AS BIGINT) AS m FROM n),
 f AS (SELECT item_id FROM b GROUP BY item_id HAVING count(*) >= (SELECT m FROM m)),
@@ -49,11 +49,18 @@ s(basket_id, items, last) AS (
 fi AS (SELECT items, count(*) AS freq FROM s GROUP BY items HAVING count(*) >= (SELECT m FROM m))
 """
 
+ITEMSET_CTES = """
+WITH RECURSIVE b AS (SELECT DISTINCT basket_id, item_id FROM basket_lines WHERE item_id IS NOT NULL),
+""" + _ITEMSETS_OF_B
+
 FREQUENT_ITEMSETS_SQL = ITEMSET_CTES + "SELECT items, freq FROM fi"
 
-ASSOCIATION_RULES_SQL = ITEMSET_CTES + """,
+_RULES = """,
 r AS (SELECT list_filter(fi.items, lambda x: x <> y.y) AS antecedent, [y.y] AS consequent, fi.freq AS f
       FROM fi, unnest(fi.items) AS y(y) WHERE len(fi.items) >= 2)
+"""
+
+ASSOCIATION_RULES_SQL = ITEMSET_CTES + _RULES + """
 SELECT r.antecedent, r.consequent, r.f / a.freq AS confidence,
        (r.f / a.freq) / (c.freq / (SELECT n FROM n)) AS lift, r.f / (SELECT n FROM n) AS support
 FROM r JOIN fi a ON a.items = r.antecedent JOIN fi c ON c.items = r.consequent
@@ -67,6 +74,33 @@ SELECT antecedent, consequent, confidence, lift, support, confidence / lift AS c
 FROM ({ASSOCIATION_RULES_SQL}) rules
 """
 
+ITEM_FAMILIES_SQL = f"""
+WITH RECURSIVE links AS (
+  SELECT antecedent[1] AS a, consequent[1] AS b FROM ({ASSOCIATION_RULES_SQL}) WHERE len(antecedent) = 1),
+ends AS (SELECT a, b FROM links UNION SELECT b, a FROM links),
+reached(item_id, other) AS (
+  SELECT a, b FROM ends UNION SELECT r.item_id, e.b FROM reached r JOIN ends e ON e.a = r.other)
+SELECT item_id, min(other) AS family, count(DISTINCT other) AS items FROM reached GROUP BY item_id
+"""
+
+BACKTEST_ASSOCIATION_RULES_SQL = """
+WITH RECURSIVE every AS (SELECT DISTINCT basket_id, item_id FROM basket_lines WHERE item_id IS NOT NULL),
+ranked AS (
+  SELECT basket_id, row_number() OVER (ORDER BY min(added_at), basket_id) AS place, count(*) OVER () AS n
+  FROM basket_lines GROUP BY basket_id HAVING count(item_id) > 0),
+b AS (SELECT * FROM every WHERE basket_id IN (SELECT basket_id FROM ranked WHERE place <= 9 * n // 10)),
+later AS (SELECT basket_id, list(item_id) AS items FROM every
+          WHERE basket_id IN (SELECT basket_id FROM ranked WHERE place > 9 * n // 10) GROUP BY basket_id),
+""" + _ITEMSETS_OF_B + _RULES + """
+SELECT r.antecedent, r.consequent, r.f / a.freq AS train_confidence,
+       count(later.basket_id) AS test_baskets,
+       count(*) FILTER (WHERE list_has_all(later.items, r.consequent)) AS test_hits,
+       count(*) FILTER (WHERE list_has_all(later.items, r.consequent)) / nullif(count(later.basket_id), 0)
+         AS test_confidence
+FROM r JOIN fi a ON a.items = r.antecedent LEFT JOIN later ON list_has_all(later.items, r.antecedent)
+WHERE r.f / a.freq >= 0.5 GROUP BY ALL
+"""
+
 ITEM_BASKET_COUNTS_SQL = """
 SELECT item_id, count(DISTINCT basket_id) AS baskets, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units
 FROM basket_lines WHERE item_id IS NOT NULL GROUP BY item_id
@@ -130,6 +164,18 @@ def rule_lift_report(spark: SparkSession, source_dir: str, min_support: float =
     return bk.rule_measures(association_rules(spark, source_dir, min_support, min_confidence))
 
 
+def item_families(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Families of items that are bought together, directly or through other items."""
+    return bk.item_families(association_rules(spark, source_dir))
+
+
+def backtest_association_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rules mined from the earlier 90% of the baskets, counted in the later 10%."""
+    earlier, later = bk.earlier_and_later(_baskets(spark, source_dir), _lines(spark, source_dir))
+    rules = store.write_and_read(bk.association_rules(earlier), new_output_dir(spark, "rules"))
+    return bk.backtest_rules(rules, later)
+
+
 def top_frequent_itemsets(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     return bk.top_itemsets(frequent_itemsets(spark, source_dir), k)
 

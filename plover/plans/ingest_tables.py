@@ -9,6 +9,8 @@ repeats.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,27 +80,66 @@ def ingest_basket_files(spark: SparkSession, source_dir: str, output: str | None
     return spark.read.parquet(f"{out}/rows")
 
 
+def load_text_folder(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """Numbered lines of all text files at ``path``: file_name, line_no and value.
+
+    Only a line feed ends a line. Two files of one name in different folders both stay
+    whole, each with its own line numbers.
+    """
+    out = output or new_output_dir(spark, "text-lines")
+    return store.write_and_read(read_lines(spark, path).drop("path"), out)
+
+
+def load_tweet_csv_folder(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """Tweets in the CSV exports at ``path``, received now, with the columns of ``tweets``.
+
+    The names in a file's first line say which column is which. Records that do not parse
+    go to ``quarantine`` under ``output``, with the path of their file, first line number
+    and raw text.
+    """
+    out = output or new_output_dir(spark, "tweet-exports")
+    lines = read_lines(spark, path).select(F.col("path").alias("file_name"), "line_no", "value")
+    records = store.write_and_read(exports.tweet_export_records(lines, by_name=True), f"{out}/records")
+    received = datetime.now(timezone.utc)
+    rows = records.filter("valid").withColumn("received_at", F.lit(received))
+    bad = records.filter(~F.col("valid")).select("file_name", "line_no", "record")
+    _write_pair(rows.select(*TWEETS_SCHEMA.names), bad, out)
+    return spark.read.schema(TWEETS_SCHEMA).parquet(f"{out}/rows")
+
+
 def load_export_files(spark: SparkSession, folder: str, tweet_files: str | None = None,
                       basket_files: str | None = None) -> None:
     """Read CSV export files into the tables in ``folder`` that all jobs take.
 
     ``tweet_files`` and ``basket_files`` are paths of files or folders. The first
     becomes ``tweet_lines`` (the lines as they are) and ``tweets`` (the valid
-    records, received now), the second ``basket_text`` and ``basket_lines``. Fails
-    if a table exists.
+    records, received now), the second ``basket_text`` and ``basket_lines``.
+    Records that do not parse go to ``<table>_quarantine``. Fails if a table exists, or
+    if two files share a name, as the line tables know files by their names.
     """
     def store_table(rows: DataFrame, name: str) -> DataFrame:
         columns = [F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields]
         rows.select(*columns).write.mode("errorifexists").parquet(table_path(folder, name))
         return read_table(spark, folder, name)
 
+    def store_lines(path: str, name: str) -> DataFrame:
+        lines = read_lines(spark, path)
+        shared = lines.groupBy("file_name").agg(F.count_distinct("path").alias("n")).filter("n > 1").first()
+        if shared:
+            raise ValueError(f"{shared['n']} files at {path} are named {shared['file_name']}")
+        return store_table(lines, name)
+
+    def store_bad(rows: DataFrame, name: str) -> None:
+        rows.write.mode("errorifexists").parquet(table_path(folder, f"{name}_quarantine"))
+
     if tweet_files:
-        lines = store_table(read_lines(spark, tweet_files), "tweet_lines")
-        rows = exports.tweet_export_rows(lines)
-        store_table(rows.withColumn("received_at", F.current_timestamp()), "tweets")
+        records = exports.tweet_export_records(store_lines(tweet_files, "tweet_lines"), by_name=True)
+        store_table(records.filter("valid").withColumn("received_at", F.current_timestamp()), "tweets")
+        store_bad(records.filter(~F.col("valid")).select("file_name", "line_no", "record"), "tweets")
     if basket_files:
-        lines = store_table(read_lines(spark, basket_files), "basket_text")
+        lines = store_lines(basket_files, "basket_text")
         store_table(exports.basket_export_rows(lines), "basket_lines")
+        store_bad(exports.basket_export_quarantine(lines), "basket_lines")
 
 
 def line_row_ids(spark: SparkSession, source_dir: str) -> DataFrame:

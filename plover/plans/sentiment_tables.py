@@ -377,6 +377,31 @@ def fit_sentiment_models(spark: SparkSession, source_dir: str, output: str | Non
     return spark.createDataFrame(saved, "model string, path string, params string")
 
 
+def sentiment_feature_ablation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hold-out metrics of the tuned logistic regression without each of its inputs in turn.
+
+    ``accuracy_loss`` is what leaving an input out costs. A large loss marks an input that
+    carries the prediction, or one that gives the label away.
+    """
+    params = chosen_params(spark, source_dir, "logistic_regression")
+    train, test = _sides(_pipeline_rows(spark, source_dir))
+    features = ft.features_pipeline(index_airline=True).fit(train)
+    train, test = (
+        store.write_and_read(features.transform(side).select("label", "features"),
+                             new_output_dir(spark, "ablation-features"))
+        for side in (train, test))
+    rows = []
+    for left_out, predicted in clf.without_each_input("logistic_regression", params, train, test).items():
+        # At most one row for each pair of labels.
+        counts = _materialise(evaluation.confusion(predicted))
+        scores = {r["metric"]: r["value"] for r in evaluation.metrics_from_confusion(
+            counts, "label", "prediction", ("accuracy", "weighted_f1")).collect()}
+        size = counts.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+        rows.append((left_out, size, scores.get("accuracy"), scores.get("weighted_f1")))
+    table = spark.createDataFrame(rows, "left_out string, test_rows long, accuracy double, weighted_f1 double")
+    return table.withColumn("accuracy_loss", F.lit(rows[0][2]) - F.col("accuracy"))
+
+
 def score_unlabelled_tweets(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
     """Predict a label for tweets with text but no usable label, with the tuned logistic regression.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plover.operators import classifiers as clf
 from plover.plans.basket_tables import FREQUENT_ITEMSETS_SQL
-from plover.plans.tweet_tables import CLEAN_TWEETS_SQL, WS_SQL
+from plover.plans.tweet_tables import CLEAN_TWEETS_SQL, CURRENT_TWEETS_SQL, WS_SQL
 from plover.plans.sentiment_tables import _label_names, _numbered, model_rows
 from plover.session import new_output_dir
 from plover.sources.tables import BASKET_LINES_SCHEMA, TWEETS_SCHEMA
@@ -22,17 +22,6 @@ from plover.streaming import batches, jobs
 from plover.streaming.sources import table_stream
 
 
-_TWEET_COLUMNS = [f.name for f in TWEETS_SCHEMA.fields]
-
-# One row per tweet_id: the greatest received_at, then the greatest values
-# column by column with nulls lowest, as the current-state merge keeps.
-CURRENT_TWEETS_SQL = f"""
-SELECT {", ".join(_TWEET_COLUMNS)} FROM (
-  SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY received_at DESC,
-    {", ".join(f"{c} DESC NULLS LAST" for c in _TWEET_COLUMNS)}) AS pick
-  FROM tweets) WHERE pick = 1
-"""
-
 DISTINCT_BASKET_LINES_SQL = "SELECT DISTINCT basket_id, item_id, quantity, added_at FROM basket_lines"
 
 HOURLY_AIRLINE_SENTIMENT_SQL = f"""
@@ -46,6 +35,13 @@ WHERE tweet_created IS NOT NULL
 GROUP BY ALL
 """
 
+LATE_TWEETS_SQL = f"""
+SELECT tweet_id, received_at, tweet_created, window_start, airline, sentiment, text,
+  CAST(floor((epoch_us(received_at) - epoch_us(window_start + INTERVAL 25 HOURS)) / 1000000) AS BIGINT) AS late_seconds
+FROM (SELECT *, date_trunc('hour', tweet_created) AS window_start FROM ({CLEAN_TWEETS_SQL}) c)
+WHERE received_at > window_start + INTERVAL 25 HOURS
+"""
+
 ITEM_HOURLY_UNITS_SQL = f"""
 SELECT date_trunc('hour', added_at) AS hour_start, item, count(*) AS lines,
   count(DISTINCT basket_id) AS baskets,
@@ -92,8 +88,16 @@ def stream_hourly_airline_sentiment(spark: SparkSession, source_dir: str, target
     target, checkpoint = _places(spark, "stream-hourly-sentiment", target, checkpoint)
     stream = table_stream(spark, source_dir, "tweets", TWEETS_SCHEMA, files_per_trigger)
     batches.await_caught_up(jobs.hourly_airline_sentiment(stream, target, checkpoint))
-    current = batches.latest_snapshot(spark, target, jobs.HOURLY_SENTIMENT_SCHEMA)
-    return current if current is not None else spark.createDataFrame([], jobs.HOURLY_SENTIMENT_SCHEMA)
+    return jobs.read_hourly_airline_sentiment(spark, target)
+
+
+def stream_late_tweets(spark: SparkSession, source_dir: str, target: str | None = None,
+                       checkpoint: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+    """Tweets that reach the hourly sentiment stream too late to be counted, from its side table."""
+    target, checkpoint = _places(spark, "stream-late-tweets", target, checkpoint)
+    stream = table_stream(spark, source_dir, "tweets", TWEETS_SCHEMA, files_per_trigger)
+    batches.await_caught_up(jobs.hourly_airline_sentiment(stream, target, checkpoint))
+    return jobs.read_late_tweets(spark, target)
 
 
 def stream_item_hourly_units(spark: SparkSession, source_dir: str, target: str | None = None,

@@ -9,6 +9,9 @@ rest is numbered, and a four-topic EM LDA is fitted to the count vectors.
 
 from __future__ import annotations
 
+from functools import reduce
+from multiprocessing.pool import ThreadPool
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +30,8 @@ TOPICS = 4
 TOP_TERMS = 15
 DROP_TOP = 20
 SEED = 42
+# Topic models of single airlines that are fitted side by side.
+FITS_AT_A_TIME = 4
 
 _WS_SQL = "[\\t\\n\\x0B\\f\\r ]"
 
@@ -168,27 +173,31 @@ def topics_per_airline(spark: SparkSession, source_dir: str, k: int = TOPICS,
                        n_terms: int = TOP_TERMS, seed: int = SEED) -> DataFrame:
     """Four topics fitted separately to each airline's tweets, with their heaviest terms.
 
-    Every model is a distributed EM LDA; the loop runs over the airline list,
-    which has one entry per airline and not per tweet.
+    Every model is a distributed EM LDA. Several are fitted at a time, so that the tasks of
+    large airlines fill the cluster while small ones wait for their next iteration.
     """
     tweets = ranking.with_text(_tweets(spark, source_dir)).filter(F.col("airline").isNotNull())
     docs = tp.with_topic_tokens(tweets.select("tweet_id", "airline", "text")).cache()
     vocabs = airline_vocabularies(docs).cache()
-    airlines = [r["airline"] for r in vocabs.select("airline").distinct().orderBy("airline").collect()]
-    parts = []
-    for airline in airlines:
+    sizes = vocabs.groupBy("airline").agg(F.sum("term_count").alias("n")).orderBy(F.desc("n"), "airline")
+    airlines = [r["airline"] for r in sizes.collect()]
+
+    def fit(airline: str) -> DataFrame:
         vocab = vocabs.filter(F.col("airline") == airline).select("term", "term_id")
         own = docs.filter(F.col("airline") == airline)
         vectors = tp.count_vectors(own, tp.vocabulary_list(vocab)).select("features")
         model = tp.fit_lda(vectors, k=k, seed=seed)
         described = tp.describe_topics(model, vocab, n_terms)
-        parts.append(_materialise(described.select(F.lit(airline).alias("airline"), "*")))
+        return _materialise(described.select(F.lit(airline).alias("airline"), "*"))
+
+    with ThreadPool(FITS_AT_A_TIME) as pool:
+        # The largest airlines start first; chunks of one keep every thread busy to the end.
+        parts = pool.map(fit, airlines, chunksize=1)
+    vocabs.unpersist()
+    docs.unpersist()
     if not parts:
         return spark.createDataFrame([], "airline string, topic int, rank int, term string, weight double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _materialise(df: DataFrame) -> DataFrame:

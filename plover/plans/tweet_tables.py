@@ -140,6 +140,34 @@ SELECT tweet_id, received_at, tweet_created,
 FROM (SELECT DISTINCT * FROM tweets) WHERE {RULE_CASE_SQL} IS NULL
 """
 
+_TWEET_COLUMNS = [f.name for f in TWEETS_SCHEMA.fields]
+
+# One row per tweet_id: the greatest received_at, then the greatest values
+# column by column with nulls lowest, as the current-state merge keeps.
+CURRENT_TWEETS_SQL = f"""
+SELECT {", ".join(_TWEET_COLUMNS)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY received_at DESC,
+    {", ".join(f"{c} DESC NULLS LAST" for c in _TWEET_COLUMNS)}) AS pick
+  FROM tweets) WHERE pick = 1
+"""
+
+COMPLAINT_EPISODES_SQL = f"""
+WITH rows AS (
+  SELECT lower({_trim_sql('name')}) AS author, lower(regexp_replace({_trim_sql('airline')}, '{WS_SQL}+', ' ', 'g')) AS airline,
+    lower({_trim_sql('airline_sentiment')}) AS sentiment, tweet_id, tweet_created
+  FROM ({CURRENT_TWEETS_SQL}) WHERE {RULE_CASE_SQL} IS NULL AND tweet_created IS NOT NULL),
+flagged AS (
+  SELECT *, coalesce(tweet_created > lag(tweet_created) OVER w + INTERVAL 24 HOURS, false) AS is_new
+  FROM rows WHERE author <> '' WINDOW w AS (PARTITION BY author, airline ORDER BY tweet_created, tweet_id)),
+numbered AS (
+  SELECT *, sum(is_new::INT) OVER (PARTITION BY author, airline ORDER BY tweet_created, tweet_id) AS episode FROM flagged)
+SELECT author, airline, min(tweet_created) AS started, max(tweet_created) AS ended, count(*) AS tweets,
+  count(*) FILTER (WHERE sentiment = 'negative') AS negative,
+  last(sentiment ORDER BY tweet_created, tweet_id) AS last_sentiment,
+  last(sentiment ORDER BY tweet_created, tweet_id) <> 'negative' AS recovered
+FROM numbered GROUP BY author, airline, episode HAVING count(*) FILTER (WHERE sentiment = 'negative') > 0
+"""
+
 
 def validate_tweets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failing rows with the first rule each breaks; the full rows go to a quarantine table."""
@@ -269,6 +297,11 @@ def author_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.author_activity(tw.current_valid_tweets(_tweets(spark, source_dir)))
 
 
+def complaint_episodes(spark: SparkSession, source_dir: str, gap_hours: float = 24) -> DataFrame:
+    """Episodes of an author's tweets to an airline that hold a complaint, and how they end."""
+    return trends.complaint_episodes(tw.current_valid_tweets(_tweets(spark, source_dir)), gap_hours)
+
+
 def approx_distinct_authors(spark: SparkSession, source_dir: str) -> DataFrame:
     clean = tw.clean_tweets(_tweets(spark, source_dir), keep=("name",))
     return trends.approx_distinct_authors(clean)

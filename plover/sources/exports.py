@@ -1,26 +1,26 @@
 """Raw CSV export files, held as one row per physical line (file_name, line_no, value).
 
-Tweet exports are quoted CSV whose quoted fields may span lines. Whether a
-line starts a record depends on the quote state the previous line left, and a
-line maps the state it starts in (outside a field or inside a quoted one) to
-the state it ends in. That map is one of four: keep, flip, or force either
-state. Each line's map comes from a small per-line scan; composing the maps
-along a file needs only running window aggregates: the last forcing line
-before a line fixes the state, and the flips since then toggle it. A running
-max then gives every line the number of the line its record starts on, and
-grouping on (file, start line) rebuilds each record. Groups are single
-records, so no file is ever gathered whole.
-
-The scan and the field split follow Python's ``csv`` reader (double-quote
-escapes, a quote inside an unquoted field taken literally) and run in Arrow
-batches; typing and validation are Spark expressions.
+Tweet exports are quoted CSV whose quoted fields may span lines. Whether a line starts a
+record depends on the quote state the line before left, and a line maps the state it
+starts in (outside a field or inside a quoted one) to the state it ends in. That map is
+one of four: keep, flip, or force either state. Such maps can be composed: the last
+forcing line fixes the state, and the flips since then toggle it.
+
+Files are therefore taken in ranges of lines, each by a task of its own. A range is first
+read for both states it may start in and summed up as one map; the few maps of a file say
+in which state each range really starts. Then every line knows the line its record starts
+on, and grouping on (file, start line) rebuilds each record, also across ranges. No task
+has to read a file from its beginning, however large it is.
+
+The quote scan, typing and validation are Spark expressions. Splitting a record into
+fields follows Python's ``csv`` reader (double-quote escapes, a quote inside an unquoted
+field taken literally) and runs in Arrow batches.
 """
 
 from __future__ import annotations
 
 import csv
 import io
-import re
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -43,86 +43,87 @@ _NUMBER = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\z"
 _CREATED = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\z"
 _ADDED = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
-# Quoted content: runs of non-quotes and doubled quotes, taken possessively so
-# that a doubled quote is never split into a closing quote and an opening one.
+# Lines of one file that a task takes at a time.
+RANGE_LINES = 50_000
+
+# Quoted content: runs of non-quotes and doubled quotes. All repetitions are possessive, so
+# that a doubled quote is never split into a closing quote and an opening one, and so that
+# lines of any length match without recursion.
 _QUOTED_BODY = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD = r'(?:"' + _QUOTED_BODY + r'"(?:[^,"][^,]*)?|[^",][^,]*|)'
-# A line that begins at a field start and ends inside an unclosed quoted field.
-_OPENS_FROM_START = re.compile(r"(?:" + _FIELD + r",)*" + r'"' + _QUOTED_BODY)
-# The part of a line that begins inside a quoted field, up to its closing quote.
-_CLOSES_FROM_INSIDE = re.compile(_QUOTED_BODY + '"')
+_FIELD = r'(?:"' + _QUOTED_BODY + r'"(?:[^,"][^,]*+)?+|[^",][^,]*+|)'
+# From the start of a field to the end of the line, which lies inside a quoted field.
+_OPENS = r"(?:" + _FIELD + r",)*+" + r'"' + _QUOTED_BODY + r"\z"
 
 
-def _ends_inside(line: str, inside: bool) -> bool:
+def ends_inside(line: Column, inside: bool) -> Column:
+    """Whether a line ends inside a quoted field if it starts inside one, or outside."""
     if not inside:
-        return _OPENS_FROM_START.fullmatch(line) is not None
-    closed = _CLOSES_FROM_INSIDE.match(line)
-    if closed is None:
-        return True
-    comma = line.find(",", closed.end())
-    return comma >= 0 and _OPENS_FROM_START.fullmatch(line, comma + 1) is not None
-
-
-_TRANSITIONS = T.StructType(
-    [T.StructField("from_outside", T.BooleanType()), T.StructField("from_inside", T.BooleanType())]
-)
+        return line.rlike("^" + _OPENS)
+    return ~line.rlike("^" + _QUOTED_BODY + '"') | line.rlike("^" + _QUOTED_BODY + '"[^,]*+,' + _OPENS)
 
 
-@pandas_udf(_TRANSITIONS)
-def quote_transitions(lines: pd.Series) -> pd.DataFrame:
-    """Per line: whether it ends inside a quoted field, starting outside and starting inside.
+def _composed(rows: DataFrame, group: list[str], order: str, name: str) -> DataFrame:
+    """Compose the maps in column ``name`` along each group.
 
-    Lines are passed as null when they hold no quote; such a line keeps the state.
+    A map is a struct of two booleans: ``outside`` and ``inside`` say whether the row ends
+    inside a quoted field if it starts outside or inside one. The result replaces them by
+    the same for all rows from the group's first to this one.
     """
-    outside = [False if v is None else _ends_inside(v, False) for v in lines]
-    inside = [True if v is None else _ends_inside(v, True) for v in lines]
-    return pd.DataFrame({"from_outside": outside, "from_inside": inside})
-
-
-def _quote_states(lines: DataFrame) -> DataFrame:
-    """``lines`` plus ``_starts``: whether the line begins outside any quoted field."""
-    in_file = Window.partitionBy("file_name").orderBy("line_no")
-    upto = in_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    has_quote = F.instr("value", '"') > 0
-    moved = lines.select("*", quote_transitions(F.when(has_quote, F.col("value"))).alias("_t"))
-    f0, f1 = F.col("_t.from_outside"), F.col("_t.from_inside")
-    flips = f0 & ~f1
-    forces = f0 == f1
-    counted = moved.select(
-        "*", F.sum(flips.cast("long")).over(upto).alias("_flips")
+    upto = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    outside, inside = F.col(f"{name}.outside"), F.col(f"{name}.inside")
+    counted = rows.withColumn("_flips", F.sum((outside & ~inside).cast("long")).over(upto))
+    forcing = F.when(outside == inside, F.struct(F.col(order), outside.alias("state"), F.col("_flips").alias("n")))
+    forced = counted.withColumn("_force", F.max(forcing).over(upto))
+    odd = (F.col("_flips") - F.coalesce(F.col("_force.n"), F.lit(0))) % 2 == 1
+    states = [(F.coalesce(F.col("_force.state"), F.lit(start)) != odd).alias(field)
+              for field, start in (("outside", False), ("inside", True))]
+    return forced.withColumn(name, F.struct(*states)).drop("_flips", "_force")
+
+
+def _with_record(lines: DataFrame, range_lines: int) -> DataFrame:
+    """``lines`` plus ``_record``, the number of the line on which a line's record starts."""
+    quoted = F.contains("value", F.lit('"'))
+    # A line without quotes keeps the state.
+    scanned = lines.select(
+        "file_name", "line_no", "value", F.floor(F.col("line_no") / range_lines).alias("_range"),
+        F.struct((quoted & ends_inside(F.col("value"), False)).alias("outside"),
+                 (~quoted | ends_inside(F.col("value"), True)).alias("inside")).alias("_end"))
+    part = ["file_name", "_range"]
+    in_range = Window.partitionBy(*part).orderBy("line_no")
+    untouched = F.struct(F.lit(False).alias("outside"), F.lit(True).alias("inside"))
+    read = _composed(scanned, part, "line_no", "_end").withColumn(
+        "_begin", F.coalesce(F.lag("_end").over(in_range), untouched))
+    # One row per range: what it does to the state, and its last record for either start.
+    ranges = read.groupBy(*part).agg(
+        F.max_by("_end", "line_no").alias("_end"),
+        *[F.max(F.when(~F.col(f"_begin.{start}"), F.col("line_no"))).alias(f"_last_{start}")
+          for start in ("outside", "inside")])
+    in_file = Window.partitionBy("file_name").orderBy("_range")
+    last = F.when(F.col("_inside"), F.col("_last_inside")).otherwise(F.col("_last_outside"))
+    starts = (
+        _composed(ranges, ["file_name"], "_range", "_end")
+        .withColumn("_inside", F.coalesce(F.lag("_end.outside").over(in_file), F.lit(False)))
+        .select(*part, "_inside", F.max(last).over(in_file.rowsBetween(Window.unboundedPreceding, -1)).alias("_open"))
     )
-    last_force = F.max(F.when(forces, F.struct(F.col("line_no"), f0.alias("v"), F.col("_flips").alias("n"))))
-    forced = counted.select("*", last_force.over(upto).alias("_force"))
-    since = F.col("_flips") - F.coalesce(F.col("_force.n"), F.lit(0))
-    base = F.coalesce(F.col("_force.v"), F.lit(False))
-    ends_inside = base != ((since % 2) == 1)
-    ended = forced.select(*lines.columns, ends_inside.alias("_ends_inside"))
-    starts_inside = F.lag("_ends_inside", 1, False).over(in_file)
-    return ended.select(*lines.columns, (~starts_inside).alias("_starts"))
+    begins_inside = F.when(F.col("_inside"), F.col("_begin.inside")).otherwise(F.col("_begin.outside"))
+    own = F.max(F.when(~begins_inside, F.col("line_no"))).over(
+        in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return read.join(starts, part).select(
+        "file_name", "line_no", "value", F.coalesce(own, F.col("_open")).alias("_record"))
 
 
-def csv_records(lines: DataFrame, header: str) -> DataFrame:
+def csv_records(lines: DataFrame, header: str | None = None, range_lines: int = RANGE_LINES) -> DataFrame:
     """(file_name, line_no, record): one row per CSV record of each file.
 
-    ``line_no`` is the record's first line. Lines of a record are joined with
-    line feeds; one carriage return ending the record is dropped. Header lines
-    and empty lines that start a record are skipped. A quote left open runs on
-    to the line that closes it, or to the end of the file.
+    ``line_no`` is the record's first line. Lines of a record are joined with line feeds;
+    one carriage return ending the record is dropped. Empty lines that start a record are
+    skipped, and so are lines equal to ``header``. A quote left open runs on to the line
+    that closes it, or to the end of the file.
     """
-    in_file = Window.partitionBy("file_name").orderBy("line_no")
-    upto = in_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = _quote_states(lines.select("file_name", "line_no", "value"))
-    owned = marked.select(
-        "file_name",
-        "line_no",
-        "value",
-        "_starts",
-        F.max(F.when(F.col("_starts"), F.col("line_no"))).over(upto).alias("_record"),
-    )
-    # Lines inside a record never start one; only record-starting lines are headers or blanks.
-    skipped = F.col("_starts") & ((F.col("value") == "") | (F.col("value") == header))
+    skipped = F.col("value") == "" if header is None else F.col("value").isin("", header)
     grouped = (
-        owned.filter(~skipped)
+        _with_record(lines, range_lines)
+        .filter(~(skipped & (F.col("_record") == F.col("line_no"))))
         .groupBy("file_name", "_record")
         .agg(F.array_sort(F.collect_list(F.struct("line_no", "value"))).alias("_parts"))
     )
@@ -160,13 +161,37 @@ def _blank_null(value: Column) -> Column:
     return F.when(value != "", value)
 
 
-def tweet_export_records(lines: DataFrame) -> DataFrame:
+def _layouts(lines: DataFrame) -> DataFrame:
+    """For each file its header line and where in a record each export column stands.
+
+    A first line that names the export columns in any order is the header. Files without
+    one have the columns in their usual order.
+    """
+    first = lines.filter(F.col("line_no") == 1).select(
+        "file_name", F.regexp_replace("value", r"\r\z", "").alias("_header"))
+    named = first.select("*", split_csv_record("_header").alias("_names"))
+    usual = F.array(*[F.lit(c) for c in TWEET_EXPORT_COLUMNS])
+    names = F.when(F.array_sort("_names") == F.array_sort(usual), F.col("_names"))
+    return named.select(
+        "file_name",
+        F.when(names.isNotNull(), F.col("_header")).otherwise(TWEET_EXPORT_HEADER).alias("_header"),
+        F.transform(usual, lambda c: F.array_position(F.coalesce(names, usual), c).cast("int")).alias("_at"))
+
+
+def tweet_export_records(lines: DataFrame, by_name: bool = False) -> DataFrame:
     """Every tweet export record with its fields, validity and typed columns.
 
+    With ``by_name`` the columns are found by the names in a file's first line.
     Columns: file_name, line_no, record, valid, then the 15 export columns.
     """
-    records = csv_records(lines, TWEET_EXPORT_HEADER).select("*", split_csv_record("record").alias("_f"))
-    field = {name: _blank_null(_field("_f", i)) for i, name in enumerate(TWEET_EXPORT_COLUMNS)}
+    if by_name:
+        records = csv_records(lines).join(_layouts(lines), "file_name").filter(F.col("record") != F.col("_header"))
+        at = [F.col("_at")[i] for i in range(len(TWEET_EXPORT_COLUMNS))]
+    else:
+        records = csv_records(lines, TWEET_EXPORT_HEADER)
+        at = [F.lit(i + 1) for i in range(len(TWEET_EXPORT_COLUMNS))]
+    records = records.select("*", split_csv_record("record").alias("_f"))
+    field = {name: _blank_null(F.try_element_at(F.col("_f"), at[i])) for i, name in enumerate(TWEET_EXPORT_COLUMNS)}
 
     def empty_or(name: str, pattern: str) -> Column:
         return field[name].isNull() | field[name].rlike(pattern)

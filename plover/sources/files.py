@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """(file_name, line_no, value) for every line of the text files at ``path``.
+    """(path, file_name, line_no, value) for every line of the text files at ``path``.
 
-    Lines end at a line feed; a carriage return before it stays in ``value``.
+    Files in subfolders are read too; ``path`` tells files of one name apart. Lines end at a line feed; a carriage return before it stays in ``value``.
     Spark cuts a large file into blocks that different tasks read. Within a block
     the lines are numbered as they are read, and the line counts of the blocks
     before it, one row per block, say where it starts. No file is sorted or
     gathered in one task.
     """
-    lines = spark.read.option("lineSep", "\n").text(path).select(
+    files = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+    lines = files.select(
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.col("_metadata.file_name").alias("file_name"),
+        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.monotonically_increasing_id().alias("_read"),
         "value",
     )
@@ -29,4 +30,4 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         "_file", "_block",
         (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) + 1 - F.col("_first")).alias("_shift"))
     return lines.join(starts, ["_file", "_block"]).select(
-        "file_name", (F.col("_read") + F.col("_shift")).alias("line_no"), "value")
+        F.col("_file").alias("path"), "file_name", (F.col("_read") + F.col("_shift")).alias("line_no"), "value")

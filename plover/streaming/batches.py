@@ -12,10 +12,13 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plover.sources import store
 
+BATCHES_PER_TOTAL = 50
+
 
 def _committed(spark: SparkSession, base: str) -> dict[int, str]:
     done: dict[int, str] = {}
@@ -47,6 +50,31 @@ def all_parts(spark: SparkSession, base: str, schema) -> DataFrame | None:
     return spark.read.schema(schema).parquet(*[done[b] for b in sorted(done)])
 
 
+def totals(spark: SparkSession, base: str, schema: str, keys: list[str]) -> DataFrame | None:
+    """Counts added up over all batches that ``add_counts`` has written, or None before the first."""
+    wholes, parts = _committed(spark, f"{base}/totals"), _committed(spark, base)
+    last = max(wholes, default=-1)
+    paths = [path for b, path in wholes.items() if b == last] + [path for b, path in parts.items() if b > last]
+    if not paths:
+        return None
+    counts = spark.read.schema(schema).parquet(*paths)
+    return counts.groupBy(*keys).agg(
+        *[F.sum(c).cast("long").alias(c) for c in counts.columns if c not in keys])
+
+
+def add_counts(counts: DataFrame, base: str, batch_id: int, keys: list[str]) -> None:
+    """Add a batch's counts to a table without rewriting it.
+
+    A batch writes only its own counts. Every ``BATCHES_PER_TOTAL`` batches their sums are
+    written as well, so that readers never meet more parts than that.
+    """
+    write_once(counts, base, batch_id)
+    if batch_id % BATCHES_PER_TOTAL == BATCHES_PER_TOTAL - 1:
+        spark = counts.sparkSession
+        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in counts.schema.fields)
+        write_once(totals(spark, base, schema, keys), f"{base}/totals", batch_id)
+
+
 def write_once(df: DataFrame, base: str, batch_id: int) -> bool:
     """Write ``df`` as the snapshot of ``batch_id`` unless one is committed; True if written."""
     spark = df.sparkSession

@@ -1,8 +1,10 @@
 import os
+import random
 
 import pytest
 
 from plover.operators import baskets as bk
+from plover.operators.components import connected_components
 from plover.plans import basket_tables as bt
 from plover.sources.tables import read_table
 from tests.oracle import assert_same, duck
@@ -18,6 +20,8 @@ CASES = [
     (bt.daily_item_units, bt.DAILY_ITEM_UNITS_SQL),
     (bt.clean_basket_lines, bt.CLEAN_BASKET_LINES_SQL),
     (bt.basket_timelines, bt.BASKET_TIMELINES_SQL),
+    (bt.item_families, bt.ITEM_FAMILIES_SQL),
+    (bt.backtest_association_rules, bt.BACKTEST_ASSOCIATION_RULES_SQL),
 ]
 
 
@@ -145,3 +149,43 @@ def test_rule_measures_match_brute_force(spark):
             assert r["conviction"] is None
         else:
             assert r["conviction"] == pytest.approx((1 - sy) / (1 - conf))
+
+
+def test_components_equal_union_find(spark):
+    rng = random.Random(8)
+    pairs = [(f"n{rng.randrange(80)}", f"n{rng.randrange(80)}") for _ in range(55)]
+    pairs += [(f"p{i:02}", f"p{i + 1:02}") for i in range(40)] + [("hub", f"h{i}") for i in range(50)]
+    pairs += [("x", "x"), (None, "x"), ("y", None), pairs[0]]
+    parent = {}
+
+    def root(n):
+        while parent.setdefault(n, n) != n:
+            n = parent[n]
+        return n
+
+    for a, b in pairs:
+        if a and b:
+            a, b = sorted((root(a), root(b)))
+            parent[b] = a
+    found = connected_components(spark.createDataFrame(pairs, "a string, b string")).collect()
+    assert {r["node"]: r["component"] for r in found} == {n: root(n) for n in list(parent)}
+    assert len(found) == len(parent)
+    assert connected_components(spark.createDataFrame([], "a string, b string")).collect() == []
+
+
+def test_itemset_counts_equal_brute_force(spark):
+    rng = random.Random(4)
+    baskets = [(f"b{i}", sorted({rng.choice("abcdefg") for _ in range(rng.randrange(1, 6))})) for i in range(120)]
+    baskets = [(name, items, items[:rng.randrange(len(items) + 1)]) for name, items in baskets]
+    wanted = [list(s) for s in {tuple(sorted(rng.sample("abcdefgz", rng.randrange(1, 4)))) for _ in range(60)}]
+    df = spark.createDataFrame(baskets, "basket_id string, items array<string>, had array<string>")
+    asked = spark.createDataFrame([(w,) for w in wanted], "items array<string>")
+
+    def want(new_only):
+        counts = {tuple(w): sum(set(w) <= set(items) and not (new_only and set(w) <= set(had))
+                                for _, items, had in baskets) for w in wanted}
+        return {w: n for w, n in counts.items() if n}
+
+    for before, new_only in ((None, False), ("had", True)):
+        got = {tuple(r["items"]): r["freq"] for r in bk.itemset_counts(df, asked, before).collect()}
+        assert got == want(new_only)

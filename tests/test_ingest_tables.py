@@ -1,10 +1,12 @@
 import csv
 import io
 import os
+import random
 import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from plover.plans import ingest_tables as it
 from plover.sources import exports
@@ -57,7 +59,7 @@ def test_tweet_records_match_python_csv(spark, data_root):
     assert sum(1 for r in got.values() if r.valid) > 0.9 * len(got)
 
 
-def test_quote_state_scan():
+def test_quote_state_scan(spark):
     cases = [
         ("a,b,c", False, False),
         ('a,"b', False, True),
@@ -69,9 +71,34 @@ def test_quote_state_scan():
         ("x", True, True),
         ('"[-1.0', False, True),
         (' -1.7]",2026', False, False),
+        ('a,"b" c"d,"e', False, True),
+        ("x," * 100_000 + '"', False, True),
+        ('""' * 100_000 + '",' + '"a",' * 100_000 + '"b', True, True),
     ]
-    for line, inside, want in cases:
-        assert exports._ends_inside(line, inside) is want, (line, inside)
+    found = spark.createDataFrame(cases, "line string, inside boolean, want boolean").select(
+        "line", "want", F.when(F.col("inside"), exports.ends_inside(F.col("line"), True))
+        .otherwise(exports.ends_inside(F.col("line"), False)).alias("got"))
+    assert [r["line"][:30] for r in found.collect() if r["got"] is not r["want"]] == []
+
+
+@pytest.mark.parametrize("range_lines", [1, 2, 7])
+def test_records_do_not_depend_on_ranges(spark, range_lines):
+    # Made-up lines in which quotes open, close and stay open.
+    rng = random.Random(range_lines)
+    parts = ['a,"b', 'c",d', "x", '"', "", 'e,"f"', '""', 'g"h', "\r"]
+    files = {f"f{i}": [rng.choice(parts) for _ in range(60)] for i in range(6)}
+    lines = spark.createDataFrame(
+        [(name, i + 1, v) for name, values in files.items() for i, v in enumerate(values)],
+        "file_name string, line_no long, value string")
+    want = {tuple(r) for r in exports.csv_records(lines).collect()}
+    assert {tuple(r) for r in exports.csv_records(lines, range_lines=range_lines).collect()} == want
+    starts = {}
+    for name, values in files.items():
+        reader, before = csv.reader(io.StringIO("\n".join(values).replace("\r", ""), newline="")), 0
+        for row in reader:
+            starts.setdefault(name, []).extend([before + 1] if row else [])
+            before = reader.line_num
+    assert {(name, n) for name, numbers in starts.items() for n in numbers} <= {r[:2] for r in want}
 
 
 def test_made_up_export_lines(spark):

@@ -78,3 +78,15 @@ def test_base_logistic_regression_metrics(spark, odd):
     metrics = {r.metric: r.value for r in st.fit_logistic_regression(spark, odd, out).collect()}
     assert set(metrics) == set(st.METRICS)
     assert all(0.0 <= v <= 1.0 for v in metrics.values())
+
+
+def test_ablation_cuts_one_input_at_a_time(spark, sf_mid, monkeypatch):
+    monkeypatch.setattr(st, "chosen_params", lambda *_: {"reg_param": 0.001, "max_iter": 10})
+    rows = {r["left_out"]: r for r in st.sentiment_feature_ablation(spark, sf_mid).collect()}
+    assert set(rows) == {"none", "sentiment_confidence", "reason_confidence", "retweets", "airline", "text"}
+    assert len({r["test_rows"] for r in rows.values()}) == 1
+    for r in rows.values():
+        assert 0 <= r["accuracy"] <= 1 and 0 <= r["weighted_f1"] <= 1
+        assert abs(rows["none"]["accuracy"] - r["accuracy"] - r["accuracy_loss"]) < 1e-12
+    # Only negative tweets have a reason, and its confidence tells them apart.
+    assert rows["reason_confidence"]["accuracy_loss"] > 0 and len({r["accuracy"] for r in rows.values()}) > 2

@@ -1,20 +1,24 @@
 import os
+import random
 import shutil
 import tempfile
 
 import pyarrow.parquet as pq
 import pytest
 
+from plover.operators import baskets as bk
 from plover.plans import stream_tables as st
+from plover.plans.tweet_tables import CLEAN_TWEETS_SQL
 from plover.sources.tables import BASKET_LINES_SCHEMA, TWEETS_SCHEMA
 from plover.streaming import batches, jobs
 from plover.streaming.sources import read_stream
-from tests.oracle import assert_same, rows_of
+from tests.oracle import assert_same, duck, rows_of
 
 CASES = [
     (st.stream_ingest_tweets, st.CURRENT_TWEETS_SQL),
     (st.stream_ingest_baskets, st.DISTINCT_BASKET_LINES_SQL),
     (st.stream_hourly_airline_sentiment, st.HOURLY_AIRLINE_SENTIMENT_SQL),
+    (st.stream_late_tweets, st.LATE_TWEETS_SQL),
     (st.stream_item_hourly_units, st.ITEM_HOURLY_UNITS_SQL),
     (st.stream_frequent_itemsets, st.STREAM_FREQUENT_ITEMSETS_SQL),
 ]
@@ -65,8 +69,53 @@ def test_hourly_sentiment_survives_restart(spark, data_root, scale):
         batches.await_caught_up(jobs.hourly_airline_sentiment(stream, target, checkpoint))
     # One batch per file, plus the no-data batches that advance the watermark.
     assert len(batches.committed_batches(spark, target)) >= 6
-    got = batches.latest_snapshot(spark, target, jobs.HOURLY_SENTIMENT_SCHEMA)
-    assert_same(got, source, st.HOURLY_AIRLINE_SENTIMENT_SQL)
+    counted = jobs.read_hourly_airline_sentiment(spark, target)
+    late = jobs.read_late_tweets(spark, target)
+    assert_same(counted, source, st.HOURLY_AIRLINE_SENTIMENT_SQL)
+    assert_same(late, source, st.LATE_TWEETS_SQL)
+    _, clean = duck(source, f"SELECT count(*) FROM ({CLEAN_TWEETS_SQL}) WHERE tweet_created IS NOT NULL")
+    assert counted.agg({"tweets": "sum"}).first()[0] + late.count() == clean[0][0]
+    # Hours leave the state once their limit has passed, each appended once.
+    closed = batches.all_parts(spark, f"{target}/closed", jobs.HOURLY_SENTIMENT_SCHEMA)
+    assert 0 < closed.count() == closed.select("window_start", "airline").distinct().count()
+
+
+@pytest.mark.parametrize("min_support", [0.02, 0.1])
+def test_itemsets_follow_small_batches(spark, monkeypatch, min_support):
+    # Made-up baskets: one large batch, then small ones that bring a new habit and late lines.
+    rng = random.Random(3)
+    lines = [(f"b{i}", item) for i in range(300) for item in rng.choices("abcdefgh", [8, 7, 5, 3, 2, 1, 1, 1], k=4)]
+    later = [[(f"n{b}-{i}", item) for i in range(17) for item in "xy" + rng.choice("abc")]
+             + [(f"b{rng.randrange(300)}", rng.choice("gh")) for _ in range(4)] for b in range(5)]
+    work = tempfile.mkdtemp(prefix="plover-itemsets-")
+    mined, mine = [], jobs._mined_itemsets
+    monkeypatch.setattr(jobs, "_mined_itemsets", lambda *args: mined.append(args) or mine(*args))
+    rows = []
+    for batch in [lines, *later]:
+        rows += batch
+        spark.createDataFrame([(b, i, 1, None) for b, i in batch], BASKET_LINES_SCHEMA).coalesce(1).write.mode(
+            "append").parquet(f"{work}/lines")
+        stream = read_stream(spark, f"{work}/lines", BASKET_LINES_SCHEMA)
+        batches.await_caught_up(jobs.frequent_itemsets(stream, f"{work}/t", f"{work}/cp", min_support))
+        baskets = bk.basket_item_lists(spark.createDataFrame(rows, "basket_id string, item_id string"))
+        want = {tuple(r) for r in map(lambda r: (tuple(r["items"]), r["freq"]),
+                                      bk.frequent_itemsets(baskets, min_support).collect())}
+        got = jobs.read_frequent_itemsets(spark, f"{work}/t", min_support).collect()
+        assert {(tuple(r["items"]), r["freq"]) for r in got} == want and len(got) == len(want)
+    # All baskets are mined for the first batch and again once a quarter of them has changed.
+    assert len(mined) == 2
+
+
+def test_counts_are_added_up_and_totalled(spark, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_TOTAL", 3)
+    base = tempfile.mkdtemp(prefix="plover-counts-")
+    for b in range(8):
+        counts = spark.createDataFrame([("a", b), (f"k{b}", 1)], "key string, n long")
+        for _ in range(2):  # a replayed batch changes nothing
+            batches.add_counts(counts, base, b, ["key"])
+    found = dict(map(tuple, batches.totals(spark, base, "key string, n long", ["key"]).collect()))
+    assert found == {"a": 28} | {f"k{b}": 1 for b in range(8)}
+    assert batches.committed_batches(spark, f"{base}/totals") == [2, 5]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -109,8 +158,6 @@ def test_replayed_batch_is_written_once(spark):
 def test_scores_every_tweet_with_text_once(spark, data_root):
     source = os.path.join(data_root, "odd")
     scores = st.stream_score_tweets(spark, source)
-    from tests.oracle import duck
-
     _, want = duck(source, "SELECT count(*) FROM tweets WHERE text IS NOT NULL AND trim(text) <> ''")
     rows = scores.collect()
     assert len(rows) == want[0][0]

@@ -61,3 +61,26 @@ def test_topic_mixture_sums_to_one(spark, sf_large):
     # A document with no vocabulary term gets an all-zero mixture.
     assert all(abs(r[1] - 1.0) < 1e-6 or r[1] == 0.0 for r in sums)
     assert any(abs(r[1] - 1.0) < 1e-6 for r in sums)
+
+
+def test_topics_per_airline_are_its_own(spark, data_root):
+    source = os.path.join(data_root, "odd")
+    found = {}
+    for r in tt.topics_per_airline(spark, source).collect():
+        found.setdefault((r["airline"], r["topic"]), []).append((r["rank"], r["weight"], r["term"]))
+    assert found and {topic for _, topic in found} == {0, 1, 2, 3}
+    _, terms = duck(source, f"""
+      SELECT airline, term, n, row_number() OVER (PARTITION BY airline ORDER BY n DESC, term) AS place FROM (
+        SELECT airline, term, count(*) AS n FROM (
+          SELECT airline, unnest({tt.TOKENS_EXPR_SQL}) AS term FROM tweets
+          WHERE text IS NOT NULL AND airline IS NOT NULL) GROUP BY ALL)""")
+    vocabulary = {}
+    for airline, term, _, place in terms:
+        if place > tt.DROP_TOP:
+            vocabulary.setdefault(airline, set()).add(term)
+    assert {airline for airline, _ in found} == set(vocabulary)
+    for (airline, _), rows in found.items():
+        ranks, weights, words = zip(*sorted(rows))
+        assert len(rows) == min(tt.TOP_TERMS, len(vocabulary[airline])) == len(set(words))
+        assert set(words) <= vocabulary[airline] and list(weights) == sorted(weights, reverse=True)
+        assert 0 < weights[-1] and sum(weights) <= 1 + 1e-9

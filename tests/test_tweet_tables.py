@@ -1,7 +1,10 @@
 import os
+import random
+from datetime import datetime, timedelta, timezone
 
 import pytest
 
+from plover.operators.trends import complaint_episodes
 from plover.plans import tweet_tables as tt
 from tests.oracle import assert_same, duck, rows_of
 
@@ -17,6 +20,7 @@ CASES = [
     (tt.tweet_arrival_lag, tt.TWEET_ARRIVAL_LAG_SQL),
     (tt.gold_label_confusion, tt.GOLD_LABEL_CONFUSION_SQL),
     (tt.tweet_versions, tt.TWEET_VERSIONS_SQL),
+    (tt.complaint_episodes, tt.COMPLAINT_EPISODES_SQL),
 ]
 
 
@@ -86,3 +90,29 @@ def test_normalised_means_merge_name_variants(spark):
     assert (got["united"]["scored_rows"], got["united"]["tweet_rows"], got["united"]["name_variants"]) == (2, 3, 3)
     assert got["virgin america"]["mean_score"] == 0.75
     assert got["virgin america"]["name_variants"] == 2
+
+
+@pytest.mark.parametrize("gap_hours", [0, 1, 24])
+def test_episodes_equal_a_plain_loop(spark, gap_hours):
+    # Made-up tweets, many of them exactly as far apart as an episode allows.
+    rng, start = random.Random(gap_hours), datetime(2026, 2, 1, tzinfo=timezone.utc)
+    steps = [timedelta(0), timedelta(hours=gap_hours), timedelta(hours=gap_hours, microseconds=1), timedelta(minutes=7)]
+    rows, want = [], []
+    for author in ("ann", "bob", "cy"):
+        at, episode = start, []
+        for i in range(60):
+            step = rng.choice(steps)
+            if episode and step > timedelta(hours=gap_hours):
+                want.append((author, episode))
+                episode = []
+            at += step
+            episode.append((at, i, rng.choice(["negative", "neutral", "positive"])))
+            rows.append((f" {author.upper()}", i, episode[-1][2], "air a", at))
+        want.append((author, episode))
+    tweets = spark.createDataFrame(
+        rows, "name string, tweet_id long, sentiment string, airline string, tweet_created timestamp")
+    found = complaint_episodes(tweets, gap_hours).select(
+        "author", "tweets", "negative", "last_sentiment", "recovered").collect()
+    assert sorted(map(tuple, found)) == sorted(
+        (author, len(e), bad, e[-1][2], e[-1][2] != "negative")
+        for author, e in want if (bad := sum(s == "negative" for _, _, s in e)))
