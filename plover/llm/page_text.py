@@ -4,10 +4,10 @@ All text blocks that share a root-to-leaf path of tags play the same part on a p
 Per path the text length and the punctuation are added up and divided by the number
 of blocks. Both ratios are smoothed over the blocks in page order and multiplied; blocks
 that are nothing but links score 0. ``<article>`` and ``<main>`` raise the score of what
-they hold. The paths that score above a share of the mean hold the content, and a
-heading belongs to the text under it. Blocks that the page itself marks as something
-else, such as menus and adverts, take no part, unless the mark is on a wrapper of the
-article or of most of the text.
+they hold. The paths that score above a share of the mean hold the content; an article
+that has some is taken whole, but for lists of links, and a heading belongs to the text
+under it. Blocks that the page itself marks as something else, such as menus and adverts,
+take no part, unless the mark is on a wrapper of the article or of most of the text.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ from plover.llm.common import read_source
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)", re.S)
+    r"|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:=\s*(?:\"[^\"]*\"(?=[\s/>])|'[^']*'(?=[\s/>])|[^\s>]*+)|[^<>=])*+)"
+    r"(?:>|\Z)", re.S)
 _MARK = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORDS = re.compile(r"[A-Za-z]+")
 _ANY_WORD = re.compile(r"\w")
@@ -43,6 +44,8 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 CLOSED_BY = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"},
              "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"},
              "option": {"option"}}
+#: Elements in which a lone link is part of the text.
+PROSE = {"p", "blockquote", "pre", "figcaption", "dd"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: End of the path of blocks that are nothing but links.
 LINK = "/a"
@@ -170,7 +173,13 @@ def _content(body: list[tuple[_Element, str, str]]) -> list[bool]:
     in_articles = sum(score for (element, _, _), score in zip(body, scores) if element.article)
     if in_articles:  # the more of the page they hold, the less likely is content elsewhere
         elsewhere = 1 - in_articles / sum(scores)
-        return chosen([ARTICLE_WEIGHT if element.article else elsewhere for element, _, _ in body])
+        content = chosen([ARTICLE_WEIGHT if element.article else elsewhere for element, _, _ in body])
+        # An article with content is taken whole, short quotes and listings too, but for lists of links.
+        articles = {element.article for (element, _, _), kept in zip(body, content) if kept} - {None}
+        links = [False, *(path.endswith(LINK) for _, path, _ in body), False]
+        return [kept or element.article in articles and (
+                    not links[i] or element.tag in PROSE and not links[i - 1] and not links[i + 1])
+                for i, ((element, _, _), kept) in enumerate(zip(body, content), 1)]
     held = [i for i, content in enumerate(chosen([1] * len(body))) if content]
     return [content and held[0] <= i <= held[-1]
             for i, content in enumerate(chosen([ARTICLE_WEIGHT] * len(body)))]

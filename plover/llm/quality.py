@@ -1,13 +1,13 @@
 """Quality rules whose cutoffs carry a proven limit on false rejections.
 
-Each rule rejects a text if one measure of it exceeds a cutoff. Labelled texts
-choose the cutoffs, separately for each language. For each rule the cutoffs are
-tested from the most lenient to stricter ones: a cutoff passes if an exact
-binomial test shows that it rejects less than 2% of good texts. The first that
-fails ends the row, so a row needs no correction for its length; the error
-probability of 5% is shared among all rows. Of the cutoffs that pass, the one that
-rejects the most junk for the fewest good texts is used. Too few labels prove
-nothing, and then the rule rejects nothing.
+Each rule rejects a text if one measure of it exceeds a cutoff. Labelled texts choose the
+cutoffs, separately for each language. One half of them proposes for each rule the cutoff
+that rejects the most junk for the fewest good texts. The other half tests all rules
+together: an exact binomial test has to show that they reject less than 2% of good texts.
+Tests run from cutoffs relaxed as far as possible to the proposed ones. The first that
+fails ends the row, so a row needs no correction for its length; the error probability of
+5% is shared among the languages. The strictest cutoffs that pass are used. Too few
+labels prove nothing, and then the rules reject nothing.
 """
 
 from __future__ import annotations
@@ -119,52 +119,60 @@ def chance_of_at_most(k: Column, n: Column, p: float) -> Column:
 
 
 def proven_cutoffs(labelled: DataFrame) -> DataFrame:
-    """The cutoff of each stratum and rule that labels can prove safe.
+    """The cutoffs of each stratum that labels can prove safe together.
 
-    ``labelled`` has ``stratum``, ``good`` (boolean) and the struct ``m`` of
-    measures. Texts that the base rules reject have no say. Returns ``stratum``
-    and ``cutoffs``, a map from rule to cutoff; rules without proof are missing.
+    ``labelled`` has ``doc_id``, ``stratum``, ``good`` (boolean) and the struct ``m`` of
+    measures. Texts that the base rules reject have no say. Returns ``stratum`` and
+    ``cutoffs``, a map from rule to cutoff; rules that would reject nothing are missing.
     """
-    rules = F.array(*[
-        F.struct(F.lit(rule).alias("rule"),
-                 F.size(F.filter(F.array(*map(F.lit, CUTOFFS[rule])), lambda c: c < value))
-                 .alias("exceeded"))
-        for rule, value in _rule_values(F.col("m")).items()
-    ])
-    counts = saved(
+    rules = F.map_from_arrays(
+        F.array(*map(F.lit, CUTOFFS)),
+        F.array(*[F.size(F.filter(F.array(*map(F.lit, CUTOFFS[rule])), lambda c: c < value))
+                  for rule, value in _rule_values(F.col("m")).items()]))
+    # How many of its cutoffs a text exceeds, for each rule. Halves go by id, so copies of a row stay together.
+    texts = saved(
         labelled.where(~base_failed(F.col("m")) & F.col("good").isNotNull())
-        .select("stratum", "good", F.inline(rules))
-        .groupBy("stratum", "rule", "exceeded")
-        .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("junk")),
-        "label-counts",
+        .select("stratum", "good", rules.alias("exceeded"),
+                (F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0).alias("proposes")),
+        "labelled-texts",
     )
-    grid = F.array(*[
-        F.struct(F.lit(rule).alias("rule"), F.lit(i).alias("step"), F.lit(float(c)).alias("cutoff"))
-        for rule, cutoffs in CUTOFFS.items() for i, c in enumerate(cutoffs)
-    ])
-    # A text that exceeds its first ``exceeded`` cutoffs is rejected at steps below that.
+    grid = texts.sparkSession.createDataFrame(
+        [(rule, step, float(cutoff)) for rule, cutoffs in CUTOFFS.items() for step, cutoff in enumerate(cutoffs)],
+        "rule string, step int, cutoff double")
+    # A text that exceeds its first n cutoffs is rejected at the steps below n.
+    worth = F.sum(F.when(F.col("good"), -GOOD_TEXT_WEIGHT).otherwise(1) * F.col("texts"))
+    proposed = (
+        texts.where("proposes").select("stratum", "good", F.explode("exceeded").alias("rule", "n"))
+        .groupBy("stratum", "rule", "good", "n").agg(F.count(F.lit(1)).alias("texts"))
+        .join(F.broadcast(grid), "rule").where("step < n")
+        .groupBy("stratum", "rule", "step").agg(worth.alias("worth")).where("worth > 0")
+        .groupBy("stratum", "rule").agg(F.max_by("step", F.struct("worth", "step")).alias("step"))
+        .groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "step"))).alias("steps"))
+    )
+    # Relaxed by so many steps, the rules still reject a text; -1 if they never do.
+    still = F.array_max(F.transform(F.map_entries("steps"), lambda rule: F.try_element_at(
+        F.col("exceeded"), rule["key"]) - rule["value"] - 1))
+    relaxed = F.explode(F.sequence(F.lit(0), F.lit(max(map(len, CUTOFFS.values())))))
     tried = (
-        counts.groupBy("stratum", "rule")
-        .agg(F.collect_list(F.struct("exceeded", "good", "junk")).alias("seen"))
-        .join(counts.sparkSession.range(1).select(F.inline(grid)), "rule")
-        .select("stratum", "rule", "step", "cutoff", *[
-            F.aggregate(F.filter("seen", lambda s: s["exceeded"] > (F.col("step") if part else -1)),
-                        F.lit(0).cast("long"), lambda total, s: total + s[name]).alias(alias)
-            for alias, name, part in (("n_good", "good", False), ("good_lost", "good", True),
-                                      ("junk_lost", "junk", True))])
+        texts.where("good and not proposes").join(proposed, "stratum")
+        .groupBy("stratum", F.greatest(still, F.lit(-1)).alias("still")).agg(F.count(F.lit(1)).alias("texts"))
+        .select("*", relaxed.alias("relaxed"))
+        .groupBy("stratum", "relaxed")
+        .agg(F.sum("texts").alias("n"), F.sum(F.when(F.col("still") >= F.col("relaxed"), F.col("texts"))
+                                              .otherwise(0)).alias("lost"))
+    )
+    strata = max(1, proposed.count())
+    chance = chance_of_at_most(F.col("lost"), F.col("n"), MAX_FALSE_REJECTION)
+    passes = F.when(F.col("lost") < F.col("n") * MAX_FALSE_REJECTION, chance <= ERROR_PROBABILITY / strata)
+    lenient_first = Window.partitionBy("stratum").orderBy(F.desc("relaxed"))
+    strictest = (
+        tried.withColumn("proven", F.min(F.coalesce(passes, F.lit(False))).over(lenient_first))
+        .where("proven").groupBy("stratum").agg(F.min("relaxed").alias("relaxed"))
     )
-    rows = max(1, counts.select("stratum").distinct().count() * len(CUTOFFS))
-    lenient_first = Window.partitionBy("stratum", "rule").orderBy(F.desc("step"))
-    possible = F.col("good_lost") < F.col("n_good") * MAX_FALSE_REJECTION
-    chance = chance_of_at_most(F.col("good_lost"), F.col("n_good"), MAX_FALSE_REJECTION)
-    worth = F.col("junk_lost") - GOOD_TEXT_WEIGHT * F.col("good_lost")
     return (
-        tried.withColumn("passes", F.when(possible, chance <= ERROR_PROBABILITY / rows)
-                    .otherwise(False))
-        .withColumn("proven", F.min("passes").over(lenient_first))
-        .where(F.col("proven") & (worth > 0))
-        .groupBy("stratum", "rule")
-        .agg(F.max_by("cutoff", F.struct(worth, "cutoff")).alias("cutoff"))
+        proposed.join(strictest, "stratum")
+        .select("stratum", "relaxed", F.explode("steps").alias("rule", "proposed"))
+        .join(F.broadcast(grid), "rule").where("step = proposed + relaxed")
         .groupBy("stratum")
         .agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
     )

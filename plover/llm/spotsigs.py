@@ -6,12 +6,15 @@ everywhere, while menus, tables and lists of names have few, so the signatures
 follow the prose. The start of a text counts as a spot, so any text with a word has
 a signature. A fingerprint is the sorted set of signature checksums.
 
-Fingerprints are compared by Jaccard similarity. Sets whose sizes lie too far apart
-cannot be alike, so their size classes decide before any element is compared.
+Fingerprints are compared by Jaccard similarity. To find the documents that are like
+given ones, the sets are partitioned by their size: sets as similar as asked lie in the
+same partition or in neighbouring ones, and share one of their first signatures.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,16 +29,17 @@ SPOTS = [
     "el", "los", "de", "que", "y", "en",
 ]
 CHAIN_WORDS = 2
-#: Sets that differ more in size than this are not alike at all.
-MIN_SIZE_RATIO = 0.1
+#: Least similarity of matching documents.
+MIN_LIKENESS = 0.75
 
 
 def signatures(text: Column) -> Column:
     """Sorted distinct checksums of a text's spot signatures; empty without words."""
     plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " ")
     padded = F.concat(F.lit(f" {SPOTS[0]} "), F.ltrim(plain), F.lit(" "))
-    # Each run of spots becomes a mark in front of the content word after it.
-    marked = F.regexp_replace(padded, f" (?:(?:{'|'.join(SPOTS)}) )+", " >")
+    # Each run of spots becomes a mark in front of the content word after it. The run is
+    # possessive, so that it may be of any length.
+    marked = F.regexp_replace(padded, f" (?:(?:{'|'.join(SPOTS)}) )++", " >")
     chain = r">(?=([^ >]+(?: >?[^ >]+){0,%d}))" % (CHAIN_WORDS - 1)
     found = F.regexp_extract_all(marked, F.lit(chain), F.lit(1))
     return F.sort_array(F.array_distinct(
@@ -51,7 +55,34 @@ def likeness(a: Column, b: Column) -> Column:
     """Jaccard similarity of two fingerprints; 1 for two empty ones."""
     small, large = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
     shared = bind(F.size(F.array_intersect(a, b)), lambda n: n / (small + large - n))
-    return F.when(large == 0, 1.0).when(small < MIN_SIZE_RATIO * large, 0.0).otherwise(shared)
+    return F.when(large == 0, 1.0).otherwise(shared)
+
+
+def matches(queries: DataFrame, prints: DataFrame, least: float = MIN_LIKENESS) -> DataFrame:
+    """All documents whose fingerprints are like those of the queries.
+
+    Both tables have ``doc_id``, unique in each, and ``prints``. Returns ``query``,
+    ``doc_id`` and ``likeness``, at least ``least``; a query that is among the documents
+    finds itself. Empty fingerprints match nothing.
+
+    Two sets of such a likeness differ in size by that factor at most, so a query visits
+    the partition of its own size and its two neighbours. Sorted, they also share a
+    signature among their first ones, as the rest alone is too small for the overlap.
+    """
+    n = F.size("prints")
+    partition = F.floor(F.log(n.cast("double")) / -math.log(least)).cast("int")
+    first = F.slice("prints", 1, n - F.ceil(n * least - 1e-9).cast("int") + 1)
+    nearby = F.explode(F.array(partition - 1, partition, partition + 1))
+    asked, held = (
+        side.where(n > 0).select(F.col("doc_id").alias(name), places.alias("partition"), first.alias("first"))
+        .select(name, "partition", F.explode("first").alias("signature"))
+        for side, name, places in ((queries, "query", nearby), (prints, "doc_id", partition)))
+    pairs = asked.join(held, ["partition", "signature"]).select("query", "doc_id").distinct()
+    both = pairs.join(queries.select(F.col("doc_id").alias("query"), F.col("prints").alias("a")), "query").join(
+        prints.select("doc_id", F.col("prints").alias("b")), "doc_id")
+    alike = both.where(F.least(F.size("a"), F.size("b")) >= least * F.greatest(F.size("a"), F.size("b")) - 1e-9)
+    return alike.select("query", "doc_id", likeness(F.col("a"), F.col("b")).alias("likeness")).where(
+        F.col("likeness") >= least)
 
 
 def with_next(docs: DataFrame) -> DataFrame:

@@ -83,11 +83,12 @@ def fit(samples: list[tuple[np.ndarray, int]]) -> tuple[float, np.ndarray, np.nd
     return float(w[-1]), names[kept], w[kept]
 
 
-def _usable(labels: DataFrame) -> DataFrame:
-    """The labelled rows that may be learnt from."""
+def _usable(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The labels that may be learnt from: those of ``docs`` that are not held out."""
     return labels.where(
         F.col("toxic").isin(0, 1) & (F.crc32(F.col("doc_id").cast("string")) % HELD_OUT != 0)
-    ).select("doc_id", F.col("toxic").cast("int").alias("label"))
+    ).select("doc_id", F.col("toxic").cast("int").alias("label")).join(
+        docs.select("doc_id"), "doc_id", "left_semi")
 
 
 def _sample(usable: DataFrame) -> DataFrame:
@@ -129,7 +130,7 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[float, np.ndarray, np.nda
             [pa.array([bias]), pa.array([names.tobytes()]), pa.array([weights.tobytes()])],
             names=["bias", "names", "weights"])
 
-    usable = _usable(labels)
+    usable = saved(_usable(docs, labels), "toxicity-labels")
     sample = (
         docs.select("doc_id", "text").join(F.broadcast(_sample(usable)), "doc_id")  # bounded
         .select("doc_id", "label", "text")

@@ -1,7 +1,9 @@
 """Near duplicates, quality rules, fingerprints, sharding and mixing against plain Python."""
 
 import math
+import random
 import re
+import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -122,3 +124,59 @@ def test_mix_meets_its_targets(spark):
     most = mixing.mixed(docs).groupBy("doc_id", "text").count().agg(F.max("count")).first()[0]
     assert most == 2 and mixing.mixed(docs).columns == docs.columns
     assert mixing.mixed(docs.limit(0)).count() == 0
+
+
+def _labelled(spark, rows):
+    """Made-up texts of 100 words with so many symbols and exclamation marks per word."""
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    fields = ", ".join(f"{n}: bigint" for n in names)
+    return spark.createDataFrame(
+        [(i, lang, good, (100, 500, symbols, 0, 0, shouts / 100, 0.0)) for i, (lang, good, symbols, shouts) in enumerate(rows)],
+        f"doc_id long, stratum string, good boolean, m struct<{fields}, shouts_per_word: double, capital_share: double>")
+
+
+def test_cutoffs_hold_their_limit_for_all_rules_together(spark):
+    junk = [("en", False, 90, 0), ("en", False, 0, 90)] * 300
+    # Each rule alone would reject 1.5% of the good texts at its strict cutoffs, both 3%.
+    good = [("en", True, 60 if i % 200 < 3 else 0, 60 if 3 <= i % 200 < 6 else 0) for i in range(4_000)]
+    few = [("de", i % 2 == 0, 0 if i % 2 == 0 else 90, 0) for i in range(100)]
+    found = {r["stratum"]: r["cutoffs"] for r in quality.proven_cutoffs(_labelled(spark, junk + good + few)).collect()}
+    assert set(found) == {"en"}  # 25 good texts prove nothing
+    assert found["en"] and all(0.5 < cutoff < 0.9 for cutoff in found["en"].values())
+    rejected = [g for g in good if g[2] / 100 > found["en"].get("symbols_per_word", 9)
+                or g[3] / 100 > found["en"].get("shouts_per_word", 9)]
+    assert len(rejected) < 0.02 * len(good)
+    assert quality.proven_cutoffs(_labelled(spark, good)).count() == 0
+
+
+def _plain_signatures(text):
+    found = re.sub(r"[\W_]+", " ", (text or "").lower()).split()
+    signs, spot = set(), True
+    for i, word in enumerate(found):
+        if word in spotsigs.SPOTS:
+            spot = True
+            continue
+        if spot:
+            chain = [w for w in found[i:] if w not in spotsigs.SPOTS][:spotsigs.CHAIN_WORDS]
+            signs.add(zlib.crc32(" ".join(chain).encode()))
+        spot = False
+    return signs
+
+
+def test_fingerprints_of_common_words_and_their_matches(spark):
+    rng = random.Random(6)
+    vocabulary = spotsigs.SPOTS[:9] * 3 + "river town light hills people market rain road".split()
+    base = [" ".join(rng.choices(vocabulary, k=rng.choice([0, 3, 60, 200]))) for _ in range(40)]
+    texts = base + [t + " over the market" for t in base] + [t[: len(t) * 9 // 10] for t in base]
+    texts += ["the " * 100_000 + "river runs", "a the " * 50_000, None]
+    prints = make_docs(spark, list(enumerate(texts))).select(
+        "doc_id", spotsigs.signatures(F.col("text")).alias("prints")).cache()
+    sets = {r["doc_id"]: set(r["prints"]) for r in prints.collect()}
+    assert sets == {i: _plain_signatures(t) for i, t in enumerate(texts)}
+    want = {(a, b) for a in sets if a % 3 == 0 for b in sets
+            if sets[a] and sets[b] and len(sets[a] & sets[b]) >= 0.75 * len(sets[a] | sets[b])}
+    found = spotsigs.matches(prints.where("doc_id % 3 = 0"), prints).collect()
+    assert sorted((r["query"], r["doc_id"]) for r in found) == sorted(want) and len(want) > 60
+    for r in found:
+        a, b = sets[r["query"]], sets[r["doc_id"]]
+        assert r["likeness"] == len(a & b) / len(a | b)

@@ -83,6 +83,34 @@ def test_page_text_survives_marked_wrappers():
         assert page_text.main_text(f"{inner}<div id='comments'>{comments}</div>") == f"{PLAIN} {PLAIN}"
 
 
+def test_page_text_keeps_all_of_an_article():
+    long = f"<p>{PLAIN * 4}</p>"
+    page = (f"<nav><a href='/'>Home</a></nav><article>{long * 2}<blockquote>Go now</blockquote>{long}"
+            f"<pre>x = 1</pre><p><a href='/map'>The map of the roads</a></p>{long}"
+            "<ul><li><a href='/a'>More</a></li><li><a href='/b'>Other</a></li></ul></article>")
+    want = [PLAIN * 4] * 2 + ["Go now", PLAIN * 4, "x = 1", "The map of the roads", PLAIN * 4]
+    assert page_text.main_text(page) == " ".join(want)
+
+
+def test_page_text_takes_odd_quotes_as_part_of_a_tag():
+    for tag in ("<p data-x=Bob's>", '<p class="x>', "<p title='a > b'>", '<p data-x="<b>y</b>">'):
+        page = f"<article>{STORY}{tag}Short.</p>{STORY}</article>"
+        assert page_text.main_text(page) == f"{PLAIN} Short. {PLAIN}", tag
+
+
+def test_toxicity_ignores_labels_of_other_documents(spark, monkeypatch):
+    rng = random.Random(5)
+    docs = make_docs(spark, [(i, sentence(rng, 20) + " fool" * (i % 3 == 0)) for i in range(600)])
+    own = [(i, int(i % 3 == 0)) for i in range(600)]
+    others = [(i, int(i % 2)) for i in range(10_000, 14_000)]
+    monkeypatch.setattr(toxicity, "TOXIC_SAMPLE", 150)
+    monkeypatch.setattr(toxicity, "CLEAN_SAMPLE", 300)
+    models = [toxicity.train(docs, spark.createDataFrame(rows, "doc_id long, toxic int"))
+              for rows in (own, own + others)]
+    assert models[0][0] == models[1][0] and len(models[0][1])
+    assert all((a == b).all() for a, b in zip(models[0][1:], models[1][1:]))
+
+
 def test_toxicity_learns_from_labels(spark):
     rng = random.Random(3)
     texts = [(i, sentence(rng, 40) + (" you awful nasty fool" if i % 3 == 0 else "")) for i in range(900)]
