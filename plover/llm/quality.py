@@ -1,8 +1,8 @@
 """Quality rules whose cutoffs carry a proven limit on false rejections.
 
 Each rule rejects a text if one measure of it exceeds a cutoff. Labelled texts choose the
-cutoffs, separately for each language. One half of them proposes for each rule the cutoff
-that rejects the most junk for the fewest good texts. The other half tests all rules
+cutoffs, separately for each language. A quarter of them proposes for each rule the cutoff
+that rejects the most junk for the fewest good texts. The others test all rules
 together: an exact binomial test has to show that they reject less than 2% of good texts.
 Tests run from cutoffs relaxed as far as possible to the proposed ones. The first that
 fails ends the row, so a row needs no correction for its length; the error probability of
@@ -129,11 +129,11 @@ def proven_cutoffs(labelled: DataFrame) -> DataFrame:
         F.array(*map(F.lit, CUTOFFS)),
         F.array(*[F.size(F.filter(F.array(*map(F.lit, CUTOFFS[rule])), lambda c: c < value))
                   for rule, value in _rule_values(F.col("m")).items()]))
-    # How many of its cutoffs a text exceeds, for each rule. Halves go by id, so copies of a row stay together.
+    # How many of its cutoffs a text exceeds, for each rule. Rows that share an id play the same part.
     texts = saved(
         labelled.where(~base_failed(F.col("m")) & F.col("good").isNotNull())
         .select("stratum", "good", rules.alias("exceeded"),
-                (F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0).alias("proposes")),
+                (F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0).alias("proposes")),
         "labelled-texts",
     )
     grid = texts.sparkSession.createDataFrame(
