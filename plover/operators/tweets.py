@@ -172,7 +172,11 @@ def column_profile(tweets: DataFrame) -> DataFrame:
         F.col("rows_text").alias("rows"), F.col("nulls_text").alias("nulls"),
         F.col("distinct_text").cast("long").alias("distinct_values"),
     )
-    return all_scope.unionByName(text_scope)
+    counted = all_scope.unionByName(text_scope)
+    # A scope without rows has no values to count, yet a row for each column.
+    every = tweets.sparkSession.createDataFrame(
+        [(scope, f.name) for scope in ("all", "with_text") for f in fields], "scope string, column_name string")
+    return every.join(counted, ["scope", "column_name"], "left").fillna(0, ["rows", "nulls", "distinct_values"])
 
 
 def preview(tweets: DataFrame, n: int = 20) -> DataFrame:

@@ -5,7 +5,9 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from plover.operators.trends import complaint_episodes
+from plover.operators.tweets import column_profile
 from plover.plans import tweet_tables as tt
+from plover.sources.tables import TWEETS_SCHEMA
 from tests.oracle import assert_same, duck, rows_of
 
 CASES = [
@@ -116,3 +118,10 @@ def test_episodes_equal_a_plain_loop(spark, gap_hours):
     assert sorted(map(tuple, found)) == sorted(
         (author, len(e), bad, e[-1][2], e[-1][2] != "negative")
         for author, e in want if (bad := sum(s == "negative" for _, _, s in e)))
+
+
+def test_column_profile_of_an_empty_table(spark):
+    rows = column_profile(spark.createDataFrame([], TWEETS_SCHEMA)).collect()
+    assert {(r["scope"], r["column_name"]) for r in rows} == {
+        (scope, name) for scope in ("all", "with_text") for name in TWEETS_SCHEMA.names}
+    assert {tuple(r)[2:] for r in rows} == {(0, 0, 0)}
