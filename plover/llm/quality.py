@@ -125,37 +125,36 @@ def proven_cutoffs(labelled: DataFrame) -> DataFrame:
     measures. Texts that the base rules reject have no say. Returns ``stratum`` and
     ``cutoffs``, a map from rule to cutoff; rules that would reject nothing are missing.
     """
-    rules = F.map_from_arrays(
-        F.array(*map(F.lit, CUTOFFS)),
-        F.array(*[F.size(F.filter(F.array(*map(F.lit, CUTOFFS[rule])), lambda c: c < value))
-                  for rule, value in _rule_values(F.col("m")).items()]))
-    # How many of its cutoffs a text exceeds, for each rule. Rows that share an id play the same part.
+    exceeded = F.array(*[
+        F.size(F.filter(F.array(*map(F.lit, CUTOFFS[rule])), lambda c: c < value))
+        for rule, value in _rule_values(F.col("m")).items()])
+    # How many of its cutoffs a text exceeds, for each rule. Texts alike in that are counted
+    # together. Rows that share an id play the same part.
     texts = saved(
         labelled.where(~base_failed(F.col("m")) & F.col("good").isNotNull())
-        .select("stratum", "good", rules.alias("exceeded"),
-                (F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0).alias("proposes")),
+        .groupBy("stratum", "good", exceeded.alias("exceeded"),
+                 (F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0).alias("proposes"))
+        .agg(F.count(F.lit(1)).alias("texts")),
         "labelled-texts",
     )
     grid = texts.sparkSession.createDataFrame(
-        [(rule, step, float(cutoff)) for rule, cutoffs in CUTOFFS.items() for step, cutoff in enumerate(cutoffs)],
-        "rule string, step int, cutoff double")
+        [(number, rule, step, float(cutoff)) for number, (rule, cutoffs) in enumerate(CUTOFFS.items())
+         for step, cutoff in enumerate(cutoffs)], "number int, rule string, step int, cutoff double")
     # A text that exceeds its first n cutoffs is rejected at the steps below n.
     worth = F.sum(F.when(F.col("good"), -GOOD_TEXT_WEIGHT).otherwise(1) * F.col("texts"))
     proposed = (
-        texts.where("proposes").select("stratum", "good", F.explode("exceeded").alias("rule", "n"))
-        .groupBy("stratum", "rule", "good", "n").agg(F.count(F.lit(1)).alias("texts"))
-        .join(F.broadcast(grid), "rule").where("step < n")
-        .groupBy("stratum", "rule", "step").agg(worth.alias("worth")).where("worth > 0")
-        .groupBy("stratum", "rule").agg(F.max_by("step", F.struct("worth", "step")).alias("step"))
-        .groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "step"))).alias("steps"))
+        texts.where("proposes").select("stratum", "good", "texts", F.posexplode("exceeded").alias("number", "n"))
+        .join(F.broadcast(grid), "number").where("step < n")
+        .groupBy("stratum", "number", "step").agg(worth.alias("worth")).where("worth > 0")
+        .groupBy("stratum", "number").agg(F.max_by("step", F.struct("worth", "step")).alias("step"))
+        .groupBy("stratum").agg(F.collect_list(F.struct("number", "step")).alias("steps"))
     )
     # Relaxed by so many steps, the rules still reject a text; -1 if they never do.
-    still = F.array_max(F.transform(F.map_entries("steps"), lambda rule: F.try_element_at(
-        F.col("exceeded"), rule["key"]) - rule["value"] - 1))
+    still = F.array_max(F.transform("steps", lambda rule: F.get("exceeded", rule["number"]) - rule["step"] - 1))
     relaxed = F.explode(F.sequence(F.lit(0), F.lit(max(map(len, CUTOFFS.values())))))
     tried = (
         texts.where("good and not proposes").join(proposed, "stratum")
-        .groupBy("stratum", F.greatest(still, F.lit(-1)).alias("still")).agg(F.count(F.lit(1)).alias("texts"))
+        .groupBy("stratum", F.greatest(still, F.lit(-1)).alias("still")).agg(F.sum("texts").alias("texts"))
         .select("*", relaxed.alias("relaxed"))
         .groupBy("stratum", "relaxed")
         .agg(F.sum("texts").alias("n"), F.sum(F.when(F.col("still") >= F.col("relaxed"), F.col("texts"))
@@ -169,12 +168,13 @@ def proven_cutoffs(labelled: DataFrame) -> DataFrame:
         tried.withColumn("proven", F.min(F.coalesce(passes, F.lit(False))).over(lenient_first))
         .where("proven").groupBy("stratum").agg(F.min("relaxed").alias("relaxed"))
     )
-    return (
+    return saved(
         proposed.join(strictest, "stratum")
-        .select("stratum", "relaxed", F.explode("steps").alias("rule", "proposed"))
-        .join(F.broadcast(grid), "rule").where("step = proposed + relaxed")
+        .select("stratum", "relaxed", F.inline("steps")).withColumn("step", F.col("step") + F.col("relaxed"))
+        .join(F.broadcast(grid), ["number", "step"])
         .groupBy("stratum")
-        .agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")),
+        "cutoffs",
     )
 
 
