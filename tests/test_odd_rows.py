@@ -55,7 +55,7 @@ def test_hourly_sentiment_does_not_depend_on_order(spark, data_root):
     folder = _as_folder(source, "tweets", 6)
     stream = read_stream(spark, f"{folder}/tweets.parquet", TWEETS_SCHEMA, files_per_trigger=1)
     batches.await_caught_up(jobs.hourly_airline_sentiment(stream, f"{folder}/t", f"{folder}/c"))
-    got = batches.latest_snapshot(spark, f"{folder}/t", jobs.HOURLY_SENTIMENT_SCHEMA)
+    got = jobs.read_hourly_airline_sentiment(spark, f"{folder}/t")
     assert_same(got, source, stream_tables.HOURLY_AIRLINE_SENTIMENT_SQL)
 
 
