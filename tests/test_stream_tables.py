@@ -8,14 +8,14 @@ import pytest
 
 from plover.operators import baskets as bk
 from plover.plans import stream_tables as st
-from plover.plans.tweet_tables import CLEAN_TWEETS_SQL
+from plover.plans.tweet_tables import CLEAN_TWEETS_SQL, CURRENT_TWEETS_SQL
 from plover.sources.tables import BASKET_LINES_SCHEMA, TWEETS_SCHEMA
 from plover.streaming import batches, jobs
 from plover.streaming.sources import read_stream
 from tests.oracle import assert_same, duck, rows_of
 
 CASES = [
-    (st.stream_ingest_tweets, st.CURRENT_TWEETS_SQL),
+    (st.stream_ingest_tweets, CURRENT_TWEETS_SQL),
     (st.stream_ingest_baskets, st.DISTINCT_BASKET_LINES_SQL),
     (st.stream_hourly_airline_sentiment, st.HOURLY_AIRLINE_SENTIMENT_SQL),
     (st.stream_late_tweets, st.LATE_TWEETS_SQL),
