@@ -98,14 +98,6 @@ def latest_per_tweet(tweets: DataFrame) -> DataFrame:
     return winners.select(*[F.col(f"_w.{c}").alias(c) for c in TWEET_COLUMNS])
 
 
-def merge_deliveries(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The current-state table after merging one batch of deliveries."""
-    rows = batch.select(*TWEET_COLUMNS)
-    if current is not None:
-        rows = current.select(*TWEET_COLUMNS).unionByName(rows)
-    return latest_per_tweet(rows)
-
-
 def current_valid_tweets(tweets: DataFrame) -> DataFrame:
     """Current state of each tweet, kept only if that row is valid, normalised."""
     current = valid_tweets(latest_per_tweet(tweets))

@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType
 
+from plover.functions.normalize import WHITE_SPACE_CLASS
 from plover.session import new_output_dir
 from plover.sources import exports
 from plover.sources import store
@@ -231,28 +233,29 @@ def incremental_ingest_basket_files(spark: SparkSession, source_dir: str, target
     return ingest_basket_runs(read_table(spark, source_dir, "basket_text"), out)
 
 
-# Writer settings: fields are quoted when they hold a comma, a quote or a line
-# break, quotes are doubled, null is an empty field and the empty string a
-# quoted empty field, NaN is written NaN and timestamps are ISO 8601 in UTC.
-CSV_WRITE_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
+# Numbers and timestamps of exported files: null is an empty field, NaN is written NaN and
+# timestamps are ISO 8601 in UTC.
+CSV_VALUE_OPTIONS = {
     "nanValue": "NaN",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
-    "encoding": "UTF-8",
 }
 
+# A text field is quoted when it is empty, holds a comma, a quote or a line break, or has
+# white space at either end.
+QUOTED_FIELD = f'^$|[,"\\r\\n]|^{WHITE_SPACE_CLASS}|{WHITE_SPACE_CLASS}$'
+
 # Reader settings for the same files. A quoted empty field reads as the empty
 # string; the null marker is a NUL character so that "" is not taken for null,
 # and an unquoted empty field stays null.
 CSV_READ_OPTIONS = {
-    **CSV_WRITE_OPTIONS,
+    **CSV_VALUE_OPTIONS,
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "encoding": "UTF-8",
     "emptyValue": "",
     "nullValue": "\u0000",
     "multiLine": "true",
@@ -260,6 +263,28 @@ CSV_READ_OPTIONS = {
 }
 
 
+def _csv_field(name: str, data_type: DataType) -> Column:
+    c = F.col(name)
+    if not isinstance(data_type, StringType):
+        return F.when(c.isNull(), F.lit("")).otherwise(F.to_csv(F.struct(c), CSV_VALUE_OPTIONS))
+    quoted = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(c.rlike(QUOTED_FIELD), quoted).otherwise(F.coalesce(c, F.lit("")))
+
+
+def csv_lines(rows: DataFrame) -> DataFrame:
+    """One ``value`` per row in CSV, the first of each partition with a header line before it.
+
+    A partition without rows comes first, so a table without rows has a header too.
+    """
+    header = ",".join(rows.columns)
+    lines = rows.select(F.concat_ws(",", *[_csv_field(f.name, f.dataType) for f in rows.schema]).alias("value"))
+    none = rows.sparkSession.range(0, 1, 1, 1).select(F.lit(None).cast("string").alias("value"))
+    # The low 33 bits of this id count the rows of a partition.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    return none.union(lines).select(
+        F.when(first, F.concat_ws("\n", F.lit(header), "value")).otherwise(F.col("value")).alias("value"))
+
+
 def write_tweets_csv(tweets: DataFrame, output: str) -> DataFrame:
     """Write ``tweets`` as headed CSV files at ``output`` and return the rows read back.
 
@@ -267,7 +292,7 @@ def write_tweets_csv(tweets: DataFrame, output: str) -> DataFrame:
     the input as a multiset.
     """
     spark = tweets.sparkSession
-    tweets.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(output)
+    csv_lines(tweets).write.mode("errorifexists").option("maxRecordsPerFile", 0).text(output)
     back = spark.read.schema(TWEETS_SCHEMA).options(**CSV_READ_OPTIONS).csv(output)
     missing = tweets.exceptAll(back).limit(1).count()
     extra = back.exceptAll(tweets).limit(1).count()

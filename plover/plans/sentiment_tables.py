@@ -97,7 +97,9 @@ def idf_weights(spark: SparkSession, source_dir: str, num_features: int = ft.NUM
 def tfidf_features(spark: SparkSession, source_dir: str, num_features: int = ft.NUM_FEATURES) -> DataFrame:
     """(row_no, tweet_id, slot, tfidf): hashed counts weighted by IDF, not normalised."""
     docs = _documents(spark, source_dir)
-    counts = ft.hashed_counts(docs, ["row_no", "tweet_id"], num_features=num_features)
+    # Both the IDF and the result read the counts, so that texts are split into words once.
+    counts = store.write_and_read(ft.hashed_counts(docs, ["row_no", "tweet_id"], num_features=num_features),
+                                  new_output_dir(spark, "word-counts"))
     idf = _idf(spark, docs, counts, num_features)
     return ft.tfidf_long(counts, idf, ["row_no", "tweet_id"])
 
@@ -116,34 +118,37 @@ def category_indexes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def model_rows(tweets: DataFrame) -> DataFrame:
-    """Labelled modelling rows of numbered tweets (needs ``row_no``)."""
+    """Labelled modelling rows of numbered tweets (needs ``row_no``).
+
+    Pipelines learn the airline index from these; ``with_airline_index`` adds it for others.
+    """
     rows = tweets.filter(F.col("text").isNotNull() & F.col("airline_sentiment").isin(*ft.LABELS))
-    labelled = ft.with_frequency_index(rows, "airline_sentiment", "label")
-    n_airlines = ft.frequency_index(labelled, "airline").count()
-    indexed = ft.with_frequency_index(labelled, "airline", "airline_index")
-    return indexed.select(
+    return ft.with_frequency_index(rows, "airline_sentiment", "label").select(
         "row_no", "tweet_id",
         F.col("label").cast("double").alias("label"),
         ft.zero_filled("airline_sentiment_confidence").alias("sentiment_confidence"),
         ft.zero_filled("negativereason_confidence").alias("reason_confidence"),
         ft.zero_filled("retweet_count").alias("retweets"),
-        F.coalesce(F.col("airline_index"), F.lit(n_airlines)).cast("double").alias("airline_index"),
         "airline", "text",
     )
 
 
-def _model_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return model_rows(_numbered(spark, source_dir))
+def with_airline_index(rows: DataFrame) -> DataFrame:
+    """Modelling rows with ``airline_index``; rows without an airline get the next free one."""
+    n_airlines = ft.frequency_index(rows, "airline").count()
+    indexed = ft.with_frequency_index(rows, "airline", "airline_index")
+    return indexed.withColumn(
+        "airline_index", F.coalesce(F.col("airline_index"), F.lit(n_airlines)).cast("double"))
 
 
-def _pipeline_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Modelling rows for pipelines that learn the airline index themselves."""
-    return _model_rows(spark, source_dir).drop("airline_index")
+def _model_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return model_rows(_numbered(spark, source_dir))
 
 
 def model_input_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned modelling rows: label index, zero-filled side features, airline index, text."""
-    return _model_rows(spark, source_dir).drop("airline")
+    return with_airline_index(_model_rows(spark, source_dir)).select(
+        "row_no", "tweet_id", "label", "sentiment_confidence", "reason_confidence", "retweets", "airline_index", "text")
 
 
 def classifier_cleaned_tweets(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -167,7 +172,7 @@ def classifier_cleaned_tweets(spark: SparkSession, source_dir: str) -> DataFrame
 
 def _feature_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Modelling rows with the feature vector, IDF counted over all modelling rows."""
-    rows = _model_rows(spark, source_dir)
+    rows = with_airline_index(_model_rows(spark, source_dir))
     return ft.features_pipeline(index_airline=False).fit(rows).transform(rows)
 
 
@@ -253,7 +258,7 @@ def _holdout_metrics(fitted, test: DataFrame) -> DataFrame:
 
 def _fit_one(spark: SparkSession, source_dir: str, model: str, params: dict,
              output: str | None) -> DataFrame:
-    train, test = _sides(_pipeline_rows(spark, source_dir))
+    train, test = _sides(_model_rows(spark, source_dir))
     fitted = clf.fit_pipeline(model, params, train.persist())
     metrics = _materialise(_holdout_metrics(fitted, test))
     train.unpersist()
@@ -283,7 +288,7 @@ def fit_random_forest(spark: SparkSession, source_dir: str, output: str | None =
 
 
 def _chosen_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
-    train, test = _sides(_pipeline_rows(spark, source_dir))
+    train, test = _sides(_model_rows(spark, source_dir))
     train = train.persist()
     parts = []
     for model in clf.MODEL_NAMES:
@@ -316,7 +321,7 @@ def holdout_metrics_by_airline(spark: SparkSession, source_dir: str) -> DataFram
 
 def _classification_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hold-out metrics of both families, each tuned with feature stages refit per fold."""
-    train, test = _sides(_pipeline_rows(spark, source_dir))
+    train, test = _sides(_model_rows(spark, source_dir))
     train = train.persist()
     parts = []
     for model in clf.MODEL_NAMES:
@@ -365,7 +370,7 @@ def classification_report_lines(spark: SparkSession, source_dir: str, output: st
 def fit_sentiment_models(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
     """Fit both tuned classifiers with their feature stages on the training side and save them."""
     base = output or new_output_dir(spark, "sentiment-models")
-    train, _ = _sides(_pipeline_rows(spark, source_dir))
+    train, _ = _sides(_model_rows(spark, source_dir))
     train = train.persist()
     saved = []
     for model in clf.MODEL_NAMES:
@@ -384,7 +389,7 @@ def sentiment_feature_ablation(spark: SparkSession, source_dir: str) -> DataFram
     carries the prediction, or one that gives the label away.
     """
     params = chosen_params(spark, source_dir, "logistic_regression")
-    train, test = _sides(_pipeline_rows(spark, source_dir))
+    train, test = _sides(_model_rows(spark, source_dir))
     features = ft.features_pipeline(index_airline=True).fit(train)
     train, test = (
         store.write_and_read(features.transform(side).select("label", "features"),
@@ -411,7 +416,7 @@ def score_unlabelled_tweets(spark: SparkSession, source_dir: str, output: str |
     """
     base = output or new_output_dir(spark, "unlabelled-scores")
     numbered = _numbered(spark, source_dir)
-    rows = model_rows(numbered).drop("airline_index")
+    rows = model_rows(numbered)
     fitted = clf.fit_pipeline("logistic_regression",
                               chosen_params(spark, source_dir, "logistic_regression"), rows)
     fitted.write().save(join_path(base, "model"))

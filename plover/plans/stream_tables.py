@@ -68,7 +68,7 @@ def stream_ingest_tweets(spark: SparkSession, source_dir: str, target: str | Non
     target, checkpoint = _places(spark, "stream-tweets", target, checkpoint)
     stream = table_stream(spark, source_dir, "tweets", TWEETS_SCHEMA, files_per_trigger)
     batches.await_caught_up(jobs.ingest_tweets(stream, target, checkpoint))
-    return batches.latest_snapshot(spark, target, TWEETS_SCHEMA)
+    return jobs.read_current_tweets(spark, target)
 
 
 def stream_ingest_baskets(spark: SparkSession, source_dir: str, target: str | None = None,
@@ -127,7 +127,7 @@ def save_scoring_model(spark: SparkSession, source_dir: str, path: str) -> DataF
     Returns the (prediction, sentiment) table that names its outputs.
     """
     numbered = _numbered(spark, source_dir)
-    rows = model_rows(numbered).drop("airline_index")
+    rows = model_rows(numbered)
     clf.fit_pipeline("logistic_regression", clf.LR_BASE, rows).write().save(path)
     return spark.createDataFrame(_label_names(numbered).collect(), "prediction double, sentiment string")
 

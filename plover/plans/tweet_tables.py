@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from plover.operators import ranking, trends
 from plover.operators import tweets as tw
 from plover.session import new_output_dir
-from plover.sources import store
 from plover.sources.tables import TWEETS_SCHEMA, read_table
+from plover.streaming import batches
+from plover.streaming.jobs import read_current_tweets
 
 
 def _tweets(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -186,21 +187,20 @@ def clean_tweets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def upsert_tweets(spark: SparkSession, source_dir: str, target: str | None = None,
-                  batches: int = 3) -> DataFrame:
-    """Merge the deliveries, in ``batches`` parts, into a current-state table.
+                  parts: int = 3) -> DataFrame:
+    """Merge the deliveries, in ``parts`` batches, into a current-state table.
 
-    Each merge writes the next version of the target; the last part is merged
-    twice to show that a repeated batch leaves the table as it is.
+    Each merge adds the latest deliveries of its batch to the target and leaves the files
+    of earlier ones alone; the last batch is merged twice to show that a repeated batch
+    changes nothing. The table is read with ``read_current_tweets``.
     """
     tweets = _tweets(spark, source_dir)
     target = target or new_output_dir(spark, "tweets-current")
-    part = F.pmod(F.xxhash64("tweet_id", "received_at"), F.lit(batches))
-    order = list(range(batches)) + [batches - 1]
-    for i in order:
-        current = store.read_latest(spark, target, TWEETS_SCHEMA)
-        merged = tw.merge_deliveries(current, tweets.filter(part == i))
-        store.write_next(merged, target)
-    return store.read_latest(spark, target, TWEETS_SCHEMA)
+    part = F.pmod(F.xxhash64("tweet_id", "received_at"), F.lit(parts))
+    first = max(batches.committed_batches(spark, target), default=-1) + 1
+    for batch_id, i in enumerate([*range(parts), parts - 1], start=first):
+        batches.add_part(tweets.filter(part == i), target, batch_id, tw.latest_per_tweet)
+    return read_current_tweets(spark, target)
 
 
 # ---------------------------------------------------------------- profiles

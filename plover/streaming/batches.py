@@ -10,6 +10,7 @@ snapshot of the highest batch id.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,29 +51,40 @@ def all_parts(spark: SparkSession, base: str, schema) -> DataFrame | None:
     return spark.read.schema(schema).parquet(*[done[b] for b in sorted(done)])
 
 
-def totals(spark: SparkSession, base: str, schema: str, keys: list[str]) -> DataFrame | None:
-    """Counts added up over all batches that ``add_counts`` has written, or None before the first."""
+def merged(spark: SparkSession, base: str, schema, merge: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+    """The table that ``add_part`` builds, or None before its first part."""
     wholes, parts = _committed(spark, f"{base}/totals"), _committed(spark, base)
     last = max(wholes, default=-1)
     paths = [path for b, path in wholes.items() if b == last] + [path for b, path in parts.items() if b > last]
-    if not paths:
-        return None
-    counts = spark.read.schema(schema).parquet(*paths)
-    return counts.groupBy(*keys).agg(
-        *[F.sum(c).cast("long").alias(c) for c in counts.columns if c not in keys])
+    return merge(spark.read.schema(schema).parquet(*paths)) if paths else None
 
 
-def add_counts(counts: DataFrame, base: str, batch_id: int, keys: list[str]) -> None:
-    """Add a batch's counts to a table without rewriting it.
+def add_part(rows: DataFrame, base: str, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Add a batch's rows to a table without rewriting it.
 
-    A batch writes only its own counts. Every ``BATCHES_PER_TOTAL`` batches their sums are
+    ``merge`` brings rows of any number of parts together, in any order: it must give the
+    same for merged rows as for the rows they come from. A batch writes only its own rows,
+    and readers merge the parts. Every ``BATCHES_PER_TOTAL`` batches the merged table is
     written as well, so that readers never meet more parts than that.
     """
-    write_once(counts, base, batch_id)
+    write_once(merge(rows), base, batch_id)
     if batch_id % BATCHES_PER_TOTAL == BATCHES_PER_TOTAL - 1:
-        spark = counts.sparkSession
-        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in counts.schema.fields)
-        write_once(totals(spark, base, schema, keys), f"{base}/totals", batch_id)
+        write_once(merged(rows.sparkSession, base, rows.schema, merge), f"{base}/totals", batch_id)
+
+
+def _added_up(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
+    return lambda counts: counts.groupBy(*keys).agg(
+        *[F.sum(c).cast("long").alias(c) for c in counts.columns if c not in keys])
+
+
+def totals(spark: SparkSession, base: str, schema: str, keys: list[str]) -> DataFrame | None:
+    """Counts added up over all batches that ``add_counts`` has written, or None before the first."""
+    return merged(spark, base, schema, _added_up(keys))
+
+
+def add_counts(counts: DataFrame, base: str, batch_id: int, keys: list[str]) -> None:
+    """Add a batch's counts to those of earlier batches."""
+    add_part(counts, base, batch_id, _added_up(keys))
 
 
 def write_once(df: DataFrame, base: str, batch_id: int) -> bool:

@@ -1,15 +1,19 @@
 import csv
+import glob
 import io
+import math
 import os
 import random
 import tempfile
 from collections import Counter
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from plover.plans import ingest_tables as it
 from plover.sources import exports
+from plover.sources.tables import TWEETS_SCHEMA
 from tests.oracle import assert_same, duck, rows_of
 
 CASES = [
@@ -159,3 +163,37 @@ def test_csv_export_round_trip(spark, data_root):
     assert back.count() == want[0][0]
     with pytest.raises(Exception):
         it.export_tweets_csv(spark, source, out)
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_csv_export_quotes_fields_that_need_it(spark, partitions):
+    # Made-up texts at the edges of what a plain field can hold.
+    texts = ["plain", " lead", "trail ", "tab\t", "\u00a0wide", "a,b", 'say "hi"', "two\nlines", "cr\rin", "", None, '"', "#x"]
+    at = datetime(2026, 3, 1, 12, 0, 0, 5, tzinfo=timezone.utc)
+    rows = [(i, "neutral", [0.1, math.nan, None][i % 3], None, None, "", None, None, None, i, text, None, at, None, None, at)
+            for i, text in enumerate(texts)]
+    tweets = spark.createDataFrame(rows, TWEETS_SCHEMA).repartition(partitions)
+    out = tempfile.mkdtemp(prefix="csv-") + "/tweets"
+    assert it.write_tweets_csv(tweets, out).count() == len(rows)
+    found = {}
+    for name in glob.glob(f"{out}/part-*"):
+        with open(name, newline="", encoding="utf-8") as file:
+            whole = file.read()
+        assert whole.split("\n")[0] == ",".join(TWEETS_SCHEMA.names)
+        found |= {int(r[0]): r for r in list(csv.reader(io.StringIO(whole, newline="")))[1:]}
+        for i, text in enumerate(texts):
+            line = f"\n{i},neutral,"
+            if line in whole:
+                field = "" if text is None else text
+                plain = text in ("plain", None, "#x")
+                written = field if plain else '"' + field.replace('"', '""') + '"'
+                assert f',"",,,,{i},{written},,2026-03-01T12:00:00.000005Z,' in whole
+    assert {i: r[10] for i, r in found.items()} == {i: text or "" for i, text in enumerate(texts)}
+    assert {r[2] for r in found.values()} == {"0.1", "NaN", ""}
+
+
+def test_csv_export_of_no_rows_has_a_header(spark):
+    out = tempfile.mkdtemp(prefix="csv-") + "/tweets"
+    assert it.write_tweets_csv(spark.createDataFrame([], TWEETS_SCHEMA), out).count() == 0
+    written = [open(name, encoding="utf-8").read() for name in glob.glob(f"{out}/part-*")]
+    assert written == [",".join(TWEETS_SCHEMA.names) + "\n"]

@@ -142,7 +142,7 @@ def test_tweet_ingest_restart_equals_one_run(spark, data_root):
     _land(files[3:], landing)
     stream = read_stream(spark, landing, TWEETS_SCHEMA, "*.parquet", files_per_trigger=2)
     batches.await_caught_up(jobs.ingest_tweets(stream, f"{work}/t", f"{work}/cp"))
-    restarted = batches.latest_snapshot(spark, f"{work}/t", TWEETS_SCHEMA)
+    restarted = jobs.read_current_tweets(spark, f"{work}/t")
     one_run = st.stream_ingest_tweets(spark, source)
     assert sorted(rows_of(restarted), key=repr) == sorted(rows_of(one_run), key=repr)
 

@@ -1,5 +1,7 @@
+import glob
 import os
 import random
+import tempfile
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -69,13 +71,14 @@ def test_gold_metrics_match_confusion(spark, sf_mid):
         assert 0 <= v <= 1
 
 
-def test_upsert_matches_one_pass(spark, sf_mid):
-    from plover.operators.tweets import latest_per_tweet
-    from plover.sources.tables import read_table
-
-    merged = tt.upsert_tweets(spark, sf_mid)
-    once = latest_per_tweet(read_table(spark, sf_mid, "tweets"))
-    assert sorted(rows_of(merged)) == sorted(rows_of(once))
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_upsert_into_an_earlier_result(spark, data_root, scale):
+    source, target = os.path.join(data_root, scale), tempfile.mkdtemp(prefix="upsert-")
+    assert_same(tt.upsert_tweets(spark, source, target, parts=2), source, tt.CURRENT_TWEETS_SQL)
+    files = {name: os.stat(name).st_mtime_ns for name in glob.glob(f"{target}/*/*.parquet")}
+    assert_same(tt.upsert_tweets(spark, source, target), source, tt.CURRENT_TWEETS_SQL)
+    # A merge leaves the files of earlier ones alone.
+    assert files and {name: os.stat(name).st_mtime_ns for name in files} == files
 
 
 def test_normalised_means_merge_name_variants(spark):
