@@ -67,6 +67,22 @@ FROM r JOIN fi a ON a.items = r.antecedent JOIN fi c ON c.items = r.consequent
 WHERE r.f / a.freq >= 0.5
 """
 
+TOP_FREQUENT_ITEMSETS_SQL = f"""
+SELECT row_number() OVER (ORDER BY freq DESC, items) AS rank, items, freq
+FROM ({FREQUENT_ITEMSETS_SQL}) ORDER BY rank LIMIT 10
+"""
+
+TOP_ASSOCIATION_RULES_SQL = f"""
+SELECT row_number() OVER (ORDER BY confidence DESC, antecedent, consequent) AS rank, antecedent, consequent, confidence
+FROM ({ASSOCIATION_RULES_SQL}) ORDER BY rank LIMIT 10
+"""
+
+MINE_BASKET_FILES_SQL = """
+WITH RECURSIVE l AS (SELECT string_split(value, ',') AS f FROM basket_text
+                     WHERE value <> 'basket_id,item_id,quantity,added_at'),
+b AS (SELECT DISTINCT f[1] AS basket_id, f[2] AS item_id FROM l WHERE len(f) >= 2 AND f[2] <> ''),
+""" + _ITEMSETS_OF_B + "SELECT items, freq FROM fi"
+
 RULE_LIFT_REPORT_SQL = f"""
 SELECT antecedent, consequent, confidence, lift, support, confidence / lift AS consequent_support,
        support - support / lift AS leverage,

@@ -51,6 +51,20 @@ SELECT column_name, value,
 FROM c
 """
 
+CLASSIFIER_CLEANED_TWEETS_SQL = """
+WITH k AS (SELECT * FROM (SELECT *, row_number() OVER () - 1 AS row_no FROM tweets)
+           WHERE text IS NOT NULL AND airline_sentiment IS NOT NULL),
+l AS (SELECT airline_sentiment, row_number() OVER (ORDER BY count(*) DESC, airline_sentiment) - 1 AS label_index
+      FROM k GROUP BY airline_sentiment),
+a AS (SELECT airline, row_number() OVER (ORDER BY count(*) DESC, airline) - 1 AS airline_index
+      FROM k WHERE airline IS NOT NULL GROUP BY airline)
+SELECT row_no, tweet_id, label_index, trunc(airline_sentiment_confidence)::INT AS sentiment_confidence,
+       CASE WHEN negativereason_confidence IS NULL OR isnan(negativereason_confidence) THEN 0
+            ELSE trunc(negativereason_confidence)::INT END AS reason_confidence,
+       retweet_count, airline_index, coalesce(negativereason, '0') AS negativereason, text
+FROM k JOIN l USING (airline_sentiment) LEFT JOIN a USING (airline)
+"""
+
 
 def _tweets(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "tweets")

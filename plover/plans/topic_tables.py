@@ -23,7 +23,7 @@ from plover.operators import tweets as tw
 from plover.operators import topics as tp
 from plover.session import new_output_dir
 from plover.sources import store
-from plover.plans.tweet_tables import CLEAN_TWEETS_SQL, EXTREME_AIRLINE_TWEETS_SQL
+from plover.plans.tweet_tables import BEST_WORST_AIRLINES_SQL, CLEAN_TWEETS_SQL, EXTREME_AIRLINE_TWEETS_SQL
 from plover.sources.tables import read_numbered, read_table
 
 TOPICS = 4
@@ -64,6 +64,15 @@ SELECT term, CAST(pos - {DROP_TOP} AS INTEGER) AS term_id, term_count FROM n WHE
 
 TOPIC_VOCABULARY_SQL = topic_vocabulary_sql(EXTREME_AIRLINE_TWEETS_SQL)
 
+TOPIC_COUNT_VECTORS_SQL = f"""
+WITH d AS (SELECT row_no, tweet_id, {TOKENS_EXPR_SQL} AS tokens
+           FROM (SELECT *, row_number() OVER () - 1 AS row_no FROM tweets)
+           WHERE text IS NOT NULL AND airline IN (SELECT airline FROM ({BEST_WORST_AIRLINES_SQL})))
+SELECT row_no, tweet_id, term_id, count(*) AS count
+FROM (SELECT row_no, tweet_id, unnest(tokens) AS term FROM d) JOIN ({TOPIC_VOCABULARY_SQL}) USING (term)
+GROUP BY row_no, tweet_id, term_id
+"""
+
 
 def _tweets(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "tweets")

@@ -169,6 +169,85 @@ SELECT author, airline, min(tweet_created) AS started, max(tweet_created) AS end
 FROM numbered GROUP BY author, airline, episode HAVING count(*) FILTER (WHERE sentiment = 'negative') > 0
 """
 
+_LABEL_SCORE_SQL = "CASE sentiment WHEN 'positive' THEN 5.0 WHEN 'neutral' THEN 2.5 ELSE 1.0 END::DOUBLE"
+
+AIRLINE_SENTIMENT_DISTRIBUTION_SQL = f"""
+SELECT airline, sentiment, count(*) AS tweets, count(*) / sum(count(*)) OVER (PARTITION BY airline) AS share
+FROM ({CLEAN_TWEETS_SQL}) GROUP BY airline, sentiment
+"""
+
+NEGATIVE_REASON_BREAKDOWN_SQL = f"""
+WITH n AS (
+  SELECT lower(regexp_replace({_trim_sql('airline')}, '{WS_SQL}+', ' ', 'g')) AS airline,
+         nullif({_trim_sql('negativereason')}, '') AS reason
+  FROM (SELECT DISTINCT * FROM tweets)
+  WHERE {RULE_CASE_SQL} IS NULL AND lower({_trim_sql('airline_sentiment')}) = 'negative'),
+c AS (SELECT airline, reason, count(*) AS tweets FROM n GROUP BY ALL)
+SELECT airline, reason, tweets, tweets / sum(tweets) OVER (PARTITION BY airline) AS share,
+       row_number() OVER (PARTITION BY airline ORDER BY tweets DESC, reason NULLS LAST) AS rank
+FROM c
+"""
+
+DAILY_AIRLINE_SENTIMENT_SQL = f"""
+SELECT airline, tweet_created::DATE AS day, count(*) AS tweets,
+       count(*) FILTER (WHERE sentiment = 'negative') AS negative,
+       count(*) FILTER (WHERE sentiment = 'neutral') AS neutral,
+       count(*) FILTER (WHERE sentiment = 'positive') AS positive, avg({_LABEL_SCORE_SQL}) AS mean_score
+FROM ({CLEAN_TWEETS_SQL}) WHERE tweet_created IS NOT NULL GROUP BY airline, day
+"""
+
+# Each day beside every clean tweet of its airline from that day and the six before it.
+ROLLING_AIRLINE_SENTIMENT_SQL = f"""
+WITH c AS (SELECT airline, tweet_created::DATE AS day, {_LABEL_SCORE_SQL} AS score
+           FROM ({CLEAN_TWEETS_SQL}) WHERE tweet_created IS NOT NULL)
+SELECT d.airline, d.day, count(*) AS window_tweets, avg(c.score) AS mean_score_7d
+FROM (SELECT DISTINCT airline, day FROM c) d JOIN c ON c.airline = d.airline AND c.day BETWEEN d.day - 6 AND d.day
+GROUP BY ALL
+"""
+
+_CURRENT_VALID_SQL = f"""
+SELECT tweet_id, tweet_created, retweet_count, text, lower({_trim_sql('name')}) AS author,
+       lower({_trim_sql('airline_sentiment')}) AS sentiment,
+       lower(regexp_replace({_trim_sql('airline')}, '{WS_SQL}+', ' ', 'g')) AS airline
+FROM ({CURRENT_TWEETS_SQL}) WHERE {RULE_CASE_SQL} IS NULL
+"""
+
+TOP_RETWEETED_TWEETS_SQL = f"""
+SELECT airline, rank, tweet_id, retweet_count, sentiment, text FROM (
+  SELECT *, row_number() OVER (PARTITION BY airline ORDER BY retweet_count DESC, tweet_id) AS rank
+  FROM ({_CURRENT_VALID_SQL}) WHERE retweet_count IS NOT NULL)
+WHERE rank <= 10
+"""
+
+AUTHOR_ACTIVITY_SQL = f"""
+SELECT author, count(*) AS tweets, count(*) FILTER (WHERE sentiment = 'negative') AS negative,
+       count(DISTINCT airline) AS airlines, min(tweet_created) AS first_created, max(tweet_created) AS last_created
+FROM ({_CURRENT_VALID_SQL}) WHERE author <> '' GROUP BY author
+"""
+
+TWEET_TAGS_SQL = r"""
+WITH r AS (SELECT row_number() OVER () AS row, airline, regexp_extract_all(
+             text, '(?:^|[^\p{L}\p{Nd}_])([#@][\p{L}\p{Nd}_]+)', 1) AS tags FROM tweets WHERE text IS NOT NULL),
+t AS (SELECT row, airline, lower(unnest(tags)) AS tag FROM r)
+SELECT airline, CASE tag[1] WHEN '#' THEN 'hashtag' ELSE 'mention' END AS kind, tag,
+       count(DISTINCT row) AS tweets, count(*) AS uses
+FROM t GROUP BY airline, kind, tag
+"""
+
+_NUMBER_SQL = f"{WS_SQL}*([+-]?[0-9]+(?:[.][0-9]+)?){WS_SQL}*"
+_COORDINATES_SQL = f"'^\\[{_NUMBER_SQL},{_NUMBER_SQL}\\]$'"
+
+PARSE_TWEET_COORDINATES_SQL = f"""
+WITH c AS (SELECT *, {_trim_sql('tweet_coord')} AS c FROM tweets WHERE NOT {_blank_sql('tweet_coord')}),
+p AS (SELECT *, TRY_CAST(regexp_extract(c, {_COORDINATES_SQL}, 1) AS DOUBLE) AS lat,
+             TRY_CAST(regexp_extract(c, {_COORDINATES_SQL}, 2) AS DOUBLE) AS lon FROM c),
+s AS (SELECT *, CASE WHEN lat IS NULL THEN 'unparsed' WHEN abs(lat) <= 90 AND abs(lon) <= 180 THEN 'ok'
+                     ELSE 'out_of_range' END AS status FROM p)
+SELECT tweet_id, received_at, tweet_coord, CASE status WHEN 'ok' THEN lat END AS latitude,
+       CASE status WHEN 'ok' THEN lon END AS longitude, status
+FROM s
+"""
+
 
 def validate_tweets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failing rows with the first rule each breaks; the full rows go to a quarantine table."""

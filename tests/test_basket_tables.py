@@ -22,6 +22,9 @@ CASES = [
     (bt.basket_timelines, bt.BASKET_TIMELINES_SQL),
     (bt.item_families, bt.ITEM_FAMILIES_SQL),
     (bt.backtest_association_rules, bt.BACKTEST_ASSOCIATION_RULES_SQL),
+    (bt.top_frequent_itemsets, bt.TOP_FREQUENT_ITEMSETS_SQL),
+    (bt.top_association_rules, bt.TOP_ASSOCIATION_RULES_SQL),
+    (bt.mine_basket_files, bt.MINE_BASKET_FILES_SQL),
 ]
 
 
@@ -124,9 +127,22 @@ def test_daily_itemsets_match_per_day_mining(spark, sf_mid):
 
 def test_report_lines(spark, sf_mid):
     lines = [r["line"] for r in bt.basket_mining_report(spark, sf_mid).orderBy("line_no").collect()]
-    assert lines[0] == "Top 10 frequent items:"
-    assert "Association Rules:" in lines
-    assert lines[lines.index("Association Rules:") - 1] == ""
+    _, items = duck(sf_mid, bt.TOP_FREQUENT_ITEMSETS_SQL)
+    _, rules = duck(sf_mid, bt.TOP_ASSOCIATION_RULES_SQL)
+    assert lines == [
+        "Top 10 frequent items:", *(f"[{','.join(i)}], {freq}" for _, i, freq in sorted(items)), "",
+        "Association Rules:", *(f"[{','.join(a)}] => [{','.join(c)}], {conf}" for _, a, c, conf in sorted(rules))]
+
+
+def test_top_lists_break_ties_by_items(spark):
+    sets = spark.createDataFrame([(["b"], 3), (["a", "c"], 3), (["a"], 3), (["z"], 9), (["a", "b"], 3)],
+                                 "items array<string>, freq long")
+    assert [(r["rank"], "".join(r["items"])) for r in bk.top_itemsets(sets, 4).orderBy("rank").collect()] == [
+        (1, "z"), (2, "a"), (3, "ab"), (4, "ac")]
+    rules = spark.createDataFrame([(["b"], ["a"], 0.5), (["a"], ["c"], 0.5), (["a"], ["b"], 0.5), (["z"], ["a"], 1.0)],
+                                  "antecedent array<string>, consequent array<string>, confidence double")
+    assert [r["antecedent"] + r["consequent"] for r in bk.top_rules(rules, 3).orderBy("rank").collect()] == [
+        ["z", "a"], ["a", "b"], ["a", "c"]]
 
 
 def test_rule_measures_match_brute_force(spark):

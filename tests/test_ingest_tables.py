@@ -155,6 +155,16 @@ def test_incremental_runs_equal_one_ingest(spark, data_root):
     assert Counter(rows_of(again)) == Counter(rows_of(whole.select(*cols)))
 
 
+@pytest.mark.parametrize("incremental,whole", [
+    (it.incremental_ingest_tweet_files, it.ingest_tweet_files),
+    (it.incremental_ingest_basket_files, it.ingest_basket_files)])
+def test_incremental_jobs_take_each_file_once(spark, data_root, incremental, whole):
+    source, target = os.path.join(data_root, "odd"), tempfile.mkdtemp(prefix="runs-") + "/target"
+    first = incremental(spark, source, target)
+    want = Counter(rows_of(whole(spark, source).select(*first.columns)))
+    assert want and Counter(rows_of(first)) == want == Counter(rows_of(incremental(spark, source, target)))
+
+
 def test_csv_export_round_trip(spark, data_root):
     source = os.path.join(data_root, "odd")
     out = tempfile.mkdtemp(prefix="csv-") + "/tweets"

@@ -10,6 +10,7 @@ from tests.oracle import assert_same, duck
 CASES = [
     (st.tweet_word_tokens, st.TWEET_WORD_TOKENS_SQL),
     (st.category_indexes, st.CATEGORY_INDEXES_SQL),
+    (st.classifier_cleaned_tweets, st.CLASSIFIER_CLEANED_TWEETS_SQL),
 ]
 
 

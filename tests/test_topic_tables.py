@@ -54,6 +54,22 @@ def test_extreme_topics_shape(spark, sf_large):
         assert len({r["term"] for r in terms}) == len(terms)
 
 
+def test_count_vectors_match_sql(spark, sf_large):
+    assert_same(tt.topic_count_vectors(spark, sf_large), sf_large, tt.TOPIC_COUNT_VECTORS_SQL)
+
+
+def test_topic_report_lines(spark):
+    extremes = spark.createDataFrame(
+        [("worst", "air b", 1.25), ("best", "air a", 4.5)], "rank string, airline string, mean_score double")
+    topics = spark.createDataFrame(
+        [(1, 0, "gate", 0.5), (0, 1, "seat", 0.125), (0, 0, "crew", 0.25)],
+        "topic int, rank int, term string, weight double")
+    lines = {r["line_no"]: r["line"] for r in tt.topic_report_lines(extremes, topics).collect()}
+    assert [lines[i + 1] for i in range(len(lines))] == [
+        "Best airline: air a, mean score 4.5000", "Worst airline: air b, mean score 1.2500",
+        "TOPIC 0", "crew\t0.25", "seat\t0.125", "TOPIC 1", "gate\t0.5"]
+
+
 def test_topic_mixture_sums_to_one(spark, sf_large):
     mix = tt.tweet_topic_mixture(spark, sf_large)
     sums = mix.groupBy("row_no").sum("weight").collect()

@@ -25,6 +25,14 @@ CASES = [
     (tt.gold_label_confusion, tt.GOLD_LABEL_CONFUSION_SQL),
     (tt.tweet_versions, tt.TWEET_VERSIONS_SQL),
     (tt.complaint_episodes, tt.COMPLAINT_EPISODES_SQL),
+    (tt.parse_tweet_coordinates, tt.PARSE_TWEET_COORDINATES_SQL),
+    (tt.tweet_tags, tt.TWEET_TAGS_SQL),
+    (tt.airline_sentiment_distribution, tt.AIRLINE_SENTIMENT_DISTRIBUTION_SQL),
+    (tt.negative_reason_breakdown, tt.NEGATIVE_REASON_BREAKDOWN_SQL),
+    (tt.daily_airline_sentiment, tt.DAILY_AIRLINE_SENTIMENT_SQL),
+    (tt.rolling_airline_sentiment, tt.ROLLING_AIRLINE_SENTIMENT_SQL),
+    (tt.top_retweeted_tweets, tt.TOP_RETWEETED_TWEETS_SQL),
+    (tt.author_activity, tt.AUTHOR_ACTIVITY_SQL),
 ]
 
 
