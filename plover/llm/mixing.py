@@ -6,6 +6,10 @@ supplies its words once for free, each further copy at a higher price, and sends
 to any of its sources, up to each source's quota. The cheapest flow that fills the
 quotas says how many words of each pattern to take. Whole documents are then chosen in
 a seeded order until the words are reached.
+
+A source that shares no document with another has only one way to fill its quota. Such
+sources and their patterns stay in Spark tables, however many there are. Only sources that
+do share documents enter the network.
 """
 
 from __future__ import annotations
@@ -15,37 +19,52 @@ from collections import deque
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plover.functions.ids import consecutive_ids
 from plover.llm.common import free_name, read_source, saved, words_of
 
 WEIGHTS = (3, 1, 2)
 TOTAL_SHARE = 1.5
 MAX_COPIES = 2
 SEED = 7
-#: Patterns are solved on the driver; more than this many is an error in the source column.
+#: The network of patterns that tie sources together is solved on the driver. More than this
+#: many is an error in the source column.
 MAX_PATTERNS = 100_000
+#: Tables of sources or patterns up to this many rows are joined by broadcast.
+BROADCAST_ROWS = 100_000
 #: Cells in which the words of a pattern are summed to find where its selection ends.
 CELLS = 4_096
 #: Documents per pattern that may close the gap left at the end of the seeded order.
 FILLERS = 3
 
 
-def targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
-    """Words wanted of each source.
+def _small(table: DataFrame) -> DataFrame:
+    """``table``, a saved one, marked for a broadcast join if it has few rows."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
+def targets(sizes: DataFrame) -> DataFrame:
+    """Add the ``target``, the words wanted, to each ``source`` and its ``source_size``.
 
     Sources in code-point order, null last, weigh 3, 1, 2, 3, ... and share 150% of all
     words. No target exceeds twice its source; the excess is shared out again by weight.
     """
-    order = sorted(sizes, key=lambda s: (s is None, s or ""))
-    weights = {s: WEIGHTS[i % len(WEIGHTS)] for i, s in enumerate(order)}
-    wanted, left, open_ones = {}, TOTAL_SHARE * sum(sizes.values()), list(order)
-    while open_ones:
-        unit = left / sum(weights[s] for s in open_ones)
-        full = [s for s in open_ones if weights[s] * unit > MAX_COPIES * sizes[s]]
-        for s in full or open_ones:
-            wanted[s] = float(MAX_COPIES * sizes[s] if full else weights[s] * unit)
-            left -= wanted[s]
-        open_ones = [s for s in open_ones if s not in wanted]
-    return wanted
+    weights = F.array(*map(F.lit, WEIGHTS))
+    known = saved(
+        consecutive_ids(sizes, [F.asc_nulls_last("source")], "place").select(
+            "source", "source_size", weights[(F.col("place") % len(WEIGHTS)).cast("int")].alias("weight")),
+        "sources")
+    total = known.agg(F.sum("source_size")).first()[0] or 0
+    most, unit = F.col("source_size") * MAX_COPIES, 0.0
+    while True:
+        # What a unit of weight gets grows with each source that is full, until no more are.
+        full = F.col("weight") * F.lit(unit) > most
+        held, weight = known.agg(F.sum(F.when(full, most)), F.sum(F.when(~full, F.col("weight")))).first()
+        following = (TOTAL_SHARE * total - (held or 0)) / weight if weight else unit
+        if following <= unit:
+            break
+        unit = following
+    target = F.when(full, most.cast("double")).otherwise(F.col("weight") * F.lit(unit))
+    return known.select("source", "source_size", target.alias("target"))
 
 
 def route(patterns: dict[str, tuple[list, int]], quotas: dict[str | None, int]) -> dict[str, int]:
@@ -101,77 +120,82 @@ def _rows(docs: DataFrame, sources: Column) -> list[Column]:
     ]
 
 
+def _taken(patterns: DataFrame, known: DataFrame) -> DataFrame:
+    """Words to take of each pattern: ``pattern``, ``size`` and ``taken``."""
+    spark = patterns.sparkSession
+    members = patterns.select("pattern", "size", F.explode("sources").alias("source"), (F.size("sources") > 1).alias("ties"))
+    tied = saved(members.where("ties").select(F.col("source").alias("tied")).distinct(), "tied-sources")
+    quota = F.bround("target").cast("long")
+    same = F.col("source").eqNullSafe(F.col("tied"))
+    alone = members.join(_small(tied), same, "left_anti").select("pattern", "size", F.col("source").alias("of")).join(
+        _small(known), F.col("of").eqNullSafe(F.col("source"))
+    ).select("pattern", "size", F.least(F.col("size") * MAX_COPIES, quota).alias("taken"))
+    if tied.isEmpty():
+        return alone
+    inside = members.join(_small(tied), same, "left_semi").select("pattern").distinct()
+    found = patterns.join(inside, "pattern").limit(MAX_PATTERNS + 1).collect()
+    if len(found) > MAX_PATTERNS:
+        raise ValueError(f"more than {MAX_PATTERNS} combinations of sources that share documents")
+    quotas = known.join(_small(tied), same, "left_semi").select("source", quota).collect()
+    routed = route({r["pattern"]: (r["sources"], r["size"]) for r in found}, dict(map(tuple, quotas)))
+    return alone.union(spark.createDataFrame(
+        [(r["pattern"], r["size"], routed[r["pattern"]]) for r in found], "pattern string, size long, taken long"))
+
+
 def plan(docs: DataFrame, sources: Column) -> tuple[DataFrame, DataFrame]:
     """Decide how often each document is taken; ``sources`` is an array column.
 
-    Returns two small tables. The first has a row per source: ``source``,
+    Returns two tables. The first has a row per source: ``source``,
     ``source_size`` and ``target``. The second has a row per pattern: everyone's
     ``copies`` and, for one copy more, the end of the seeded order (``last_cell``,
     ``last_order``) and the ``fillers`` beyond it.
     """
-    spark = docs.sparkSession
-    rows = saved(docs.select(sources.alias("sources"), *_rows(docs, sources)), "sizes")
-    found = rows.groupBy("pattern").agg(
-        F.sum("size").alias("size"), F.any_value("sources").alias("sources")).limit(
-        MAX_PATTERNS + 1).collect()
-    if len(found) > MAX_PATTERNS:
-        raise ValueError(f"more than {MAX_PATTERNS} combinations of sources")
-    patterns = {r["pattern"]: (list(dict.fromkeys(r["sources"])), r["size"]) for r in found}
-    sizes: dict[str | None, int] = {}
-    for members, size in patterns.values():
-        for source in members:
-            sizes[source] = sizes.get(source, 0) + size
-    wanted = targets(sizes)
-    taken = route(patterns, {s: round(t) for s, t in wanted.items()})
-
-    rest = {p: taken[p] % size if size else 0 for p, (_, size) in patterns.items()}
-    due = F.broadcast(spark.createDataFrame(list(rest.items()), "pattern string, rest long"))
+    rows = saved(docs.select(F.array_distinct(sources).alias("sources"), *_rows(docs, sources)), "sizes")
+    patterns = saved(rows.groupBy("pattern").agg(
+        F.sum("size").alias("size"), F.any_value("sources").alias("sources")), "patterns")
+    known = saved(targets(patterns.select(F.explode("sources").alias("source"), "size").groupBy("source").agg(
+        F.sum("size").alias("source_size"))), "targets")
+    whole = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size"))).otherwise(0).cast("long")
+    due = saved(_taken(patterns, known).select(
+        "pattern", whole.alias("copies"), (F.col("taken") - whole * F.col("size")).alias("rest")), "due")
+
     upto = Window.partitionBy("pattern").orderBy("cell").rowsBetween(Window.unboundedPreceding, 0)
     cells = (
         rows.groupBy("pattern", "cell").agg(F.sum("size").alias("words"))
-        .withColumn("through", F.sum("words").over(upto)).join(due, "pattern")
+        .withColumn("through", F.sum("words").over(upto)).join(_small(due), "pattern")
     )
     # The cell in which the order ends; the documents in it are taken one by one.
-    last = F.broadcast(cells.where("through > rest").groupBy("pattern").agg(
+    last = saved(cells.where("rest > 0 and through > rest").groupBy("pattern").agg(
         F.min_by(F.struct("cell", (F.col("rest") - F.col("through") + F.col("words")).alias("left")),
-                 "cell").alias("last")).select("pattern", "last.*"))
+                 "cell").alias("last")).select("pattern", "last.*"), "last-cells")
     within = Window.partitionBy("pattern").orderBy("order").rangeBetween(Window.unboundedPreceding, 0)
-    ends = {
-        r["pattern"]: r for r in rows.join(last, ["pattern", "cell"])
+    ends = (
+        rows.join(_small(last), ["pattern", "cell"])
         .withColumn("through", F.sum("size").over(within))
         .groupBy("pattern", "cell", "left")
         .agg(F.max(F.when(F.col("through") <= F.col("left"), F.struct("through", "order"))).alias("end"))
-        .collect()
-    }
-    plans = {}
-    for p, (_, size) in patterns.items():
-        cell, end, gap = -1, None, 0
-        if p in ends and rest[p]:
-            cell, end = ends[p]["cell"], ends[p]["end"]
-            gap = ends[p]["left"] - (end["through"] if end else 0)
-        plans[p] = [taken[p] // size if size else 0, cell, end["order"] if end else None, [], gap]
-    plan_type = "pattern string, copies long, last_cell int, last_order long, fillers array<long>"
-    table = lambda: spark.createDataFrame([(p, *x[:4]) for p, x in plans.items()], plan_type)
+    )
+    plans = saved(due.join(ends, "pattern", "left").select(
+        "pattern", "copies", F.coalesce("cell", F.lit(-1)).alias("last_cell"), F.col("end.order").alias("last_order"),
+        F.array().cast("array<long>").alias("fillers"),
+        F.coalesce(F.col("left") - F.coalesce("end.through", F.lit(0)), F.lit(0)).alias("gap")), "plans")
     for _ in range(FILLERS):
-        gaps = [(p, x[4]) for p, x in plans.items() if x[4] > 0]
-        if not gaps:
+        gaps = plans.where("gap > 0")
+        if gaps.isEmpty():
             break
         fitting = (
-            rows.join(F.broadcast(table()), "pattern")
-            .where(~_chosen(F.struct("cell", "order"),
-                            F.struct("last_cell", "last_order", "fillers")))
-            .join(F.broadcast(spark.createDataFrame(gaps, "pattern string, gap long")), "pattern")
+            rows.select("pattern", "size", "cell", "order").join(_small(gaps), "pattern")
+            .where(~_chosen(F.struct("cell", "order"), F.struct("last_cell", "last_order", "fillers")))
             .where("size > 0 and size < 2 * gap")
             .groupBy("pattern")
             .agg(F.min(F.struct(F.abs(F.col("gap") - F.col("size")), "size", "order")).alias("best"))
-            .collect()
         )
-        for r in fitting:
-            plans[r["pattern"]][3].append(r["best"]["order"])
-            plans[r["pattern"]][4] -= r["best"]["size"]
-    known = spark.createDataFrame([(s, sizes[s], wanted[s]) for s in sizes],
-                                  "source string, source_size long, target double")
-    return known, table()
+        found = F.col("best").isNotNull()
+        plans = saved(plans.join(fitting, "pattern", "left").select(
+            "pattern", "copies", "last_cell", "last_order",
+            F.when(found, F.array_append("fillers", F.col("best.order"))).otherwise(F.col("fillers")).alias("fillers"),
+            (F.col("gap") - F.coalesce("best.size", F.lit(0))).alias("gap")), "plans")
+    return known, plans.drop("gap")
 
 
 def _chosen(row: Column, end: Column) -> Column:
@@ -188,7 +212,7 @@ def _copies(docs: DataFrame, sources: Column, patterns: DataFrame, name: str) ->
     each = patterns.select(F.col("pattern").alias(key), F.struct(
         "copies", "last_cell", "last_order", "fillers").alias(f"{key}_plan"))
     m, p = F.col(name), F.col(f"{key}_plan")
-    return own.join(F.broadcast(each), key).withColumn(
+    return own.join(_small(each), key).withColumn(
         name, F.struct(m["size"].alias("size"), (p["copies"] + _chosen(m, p).cast("long")).alias("copies"))
     ).drop(key, f"{key}_plan")
 
@@ -216,6 +240,6 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     known, patterns = plan(docs, F.array("source"))
     counted = _copies(docs, F.array("source"), patterns, "mix").drop("text")
     known = known.withColumnRenamed("source", "of")
-    return counted.join(F.broadcast(known), F.col("source").eqNullSafe(F.col("of"))).select(
+    return counted.join(_small(known), F.col("source").eqNullSafe(F.col("of"))).select(
         "doc_id", F.col("mix.size").alias("size"), "source_size", "target",
         (F.col("mix.size") * F.col("mix.copies")).alias("taken"), "source")

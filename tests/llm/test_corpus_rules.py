@@ -126,6 +126,43 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mixed(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100_000])
+def test_targets_of_many_sources_equal_a_plain_loop(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(mixing, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(mixing, "MAX_PATTERNS", 10)
+    rng = random.Random(5)
+    sizes = {f"host{i}": int(2 ** rng.uniform(0, 9)) for i in range(300)} | {None: 40, "": 0}
+    docs = make_docs(spark, [(i, "word " * n) for i, n in enumerate(sizes.values())]).drop("source").join(
+        spark.createDataFrame(list(enumerate(sizes)), "doc_id long, source string"), "doc_id")
+    known, plans = mixing.plan(docs, F.array("source"))
+    weights = {s: (3, 1, 2)[i % 3] for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
+    want, left = {}, 1.5 * sum(sizes.values())
+    while True:
+        unit = left / sum(w for s, w in weights.items() if s not in want)
+        full = [s for s, w in weights.items() if s not in want and w * unit > 2 * sizes[s]]
+        if not full:
+            break
+        want |= {s: 2 * sizes[s] for s in full}
+        left -= sum(2 * sizes[s] for s in full)
+    want = {s: want.get(s, w * unit) for s, w in weights.items()}
+    assert {r["source"]: r["target"] for r in known.collect()} == pytest.approx(want)
+    assert plans.count() == len(sizes)
+
+
+def test_shared_documents_fill_both_sources(spark):
+    # Made-up sources: x can fill its quota only with all it shares with y; z stands alone.
+    kinds = {"x": (["x"], 100), "xy": (["y", "x"], 200), "y": (["y"], 500), "z": (["z"], 1_000)}
+    docs = spark.createDataFrame(
+        [(i, "word " * 5, kinds[k][0]) for i, k in enumerate(k for k, (_, n) in kinds.items() for _ in range(n))],
+        "doc_id long, text string, sources array<string>")
+    known, plans = mixing.plan(docs, F.col("sources"))
+    assert {r["source"]: r["target"] for r in known.collect()} == {"x": 3_000, "y": 4_000, "z": 8_000}
+    counted = mixing._copies(docs, F.col("sources"), plans, "mix")
+    taken = {"".join(r["key"]): r["n"] for r in counted.groupBy(F.array_sort("sources").alias("key")).agg(
+        F.sum(F.col("mix.size") * F.col("mix.copies")).alias("n")).collect()}
+    assert taken == {"x": 1_000, "xy": 2_000, "y": 4_000, "z": 8_000}
+
+
 def _labelled(spark, rows):
     """Made-up texts of 100 words with so many symbols and exclamation marks per word."""
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
