@@ -298,8 +298,13 @@ def item_units(lines: DataFrame) -> DataFrame:
 
 
 def daily_item_units(lines: DataFrame) -> DataFrame:
-    """Lines, baskets and units per UTC day and item, exact repeats once."""
-    rows = lines.dropDuplicates(BASKET_COLUMNS).filter(F.col("item_id").isNotNull())
+    """Lines, baskets and units per UTC day and item, exact repeats once.
+
+    Hardly any line repeats, so lines are dealt out before repeats are sought: a task then
+    remembers the lines of its share, not those of a whole file.
+    """
+    dealt = lines.filter(F.col("item_id").isNotNull()).repartition(*BASKET_COLUMNS)
+    rows = dealt.dropDuplicates(BASKET_COLUMNS)
     return rows.groupBy(utc_date("added_at").alias("day"), "item_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("basket_id").alias("baskets"),

@@ -2,6 +2,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from plover.operators import baskets as bk
 from plover.operators.components import connected_components
@@ -205,3 +206,16 @@ def test_itemset_counts_equal_brute_force(spark):
     for before, new_only in ((None, False), ("had", True)):
         got = {tuple(r["items"]): r["freq"] for r in bk.itemset_counts(df, asked, before).collect()}
         assert got == want(new_only)
+
+
+def test_daily_units_deal_lines_out_before_repeats_are_sought(spark):
+    # Made up: one line repeated, one line without an item.
+    lines = spark.createDataFrame(
+        [("b1", "i1", 2, "2026-02-01 10:00:00")] * 2 + [("b1", "i1", 1, "2026-02-01 11:00:00"),
+                                                       ("b2", None, 1, "2026-02-01 11:00:00")],
+        "basket_id string, item_id string, quantity int, added_at string",
+    ).withColumn("added_at", F.to_timestamp("added_at"))
+    units = bk.daily_item_units(lines)
+    assert [tuple(r)[1:] for r in units.collect()] == [("i1", 2, 1, 3)]
+    plan = units._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[plan.rindex("REPARTITION_BY_COL"):].split("\n\n")[0]
