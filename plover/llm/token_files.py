@@ -14,6 +14,7 @@ import os
 import uuid
 import zlib
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ from plover.session import new_output_dir
 SEQUENCE_IDS = 2_048
 SEQUENCES_IN_BATCH = 256
 END_ID = 0
+# How byte-level vocabularies write a space.
+_SPACE = "\u0120"
 
 _SCHEMA = pa.schema([
     ("ids", pa.list_(pa.uint16(), SEQUENCE_IDS)),
@@ -100,8 +103,24 @@ def id_encoder(vocabulary: str) -> ChunkEncoder:
     tokenizer = Tokenizer.from_str(vocabulary)
     if tokenizer.get_vocab_size() > 1 << 16:
         raise ValueError("ids of this vocabulary don't fit into 16 bits")
-    return ChunkEncoder(lambda chunk: np.array(
-        tokenizer.encode(chunk, add_special_tokens=False).ids, "<u2").tobytes())
+
+    def packed(encoding) -> bytes:
+        return np.array(encoding.ids, "<u2").tobytes()
+
+    opens = np.zeros(1 << 16, bool)
+    opens[[i for token, i in tokenizer.get_vocab().items() if token.startswith(_SPACE)]] = True
+
+    def packed_words(words: list[str]) -> list[bytes]:
+        """Encode words as one text; each begins with the text's only ids that hold a space."""
+        (found,) = tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)
+        ids = np.array(found.ids, "<u2")
+        starts = np.flatnonzero(opens[ids])
+        if len(starts) != len(words):
+            return [packed(found) for found in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        data, ends = ids.tobytes(), (2 * np.append(starts, len(ids))).tolist()
+        return [data[a:b] for a, b in pairwise(ends)]
+
+    return ChunkEncoder(lambda chunk: packed(tokenizer.encode(chunk, add_special_tokens=False)), packed_words)
 
 
 @lru_cache(maxsize=1)
@@ -121,16 +140,16 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str) -> DataFram
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def write(batches):
-        writer = encode = None
+        writer = encoder = None
         part = TaskContext.get().partitionId()
         end = np.array([END_ID], np.uint16)
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if writer is None:
-                    path = f"{folder}/part-{part:06d}-{uuid.uuid4().hex}.arrow"
-                    writer, encode = _Writer(path), _encoder(shared)
-                ids = np.frombuffer(encode(text.as_py() or ""), "<u2")
-                writer.add(doc_id, np.concatenate([ids, end]))
+            if writer is None and batch.num_rows:
+                path = f"{folder}/part-{part:06d}-{uuid.uuid4().hex}.arrow"
+                writer, encoder = _Writer(path), _encoder(shared)
+            texts = (text.as_py() or "" for text in batch.column(1))
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.many(texts) if writer else ()):
+                writer.add(doc_id, np.concatenate([np.frombuffer(ids, "<u2"), end]))
         if writer is not None:
             writer.close()
             yield pa.RecordBatch.from_pylist(
