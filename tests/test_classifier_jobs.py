@@ -4,6 +4,7 @@ import glob
 import os
 import tempfile
 from collections import Counter
+from threading import Barrier
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -99,6 +100,20 @@ def test_report_states_the_metrics_of_the_predictions(spark, odd, tuned, predict
         assert file.read().splitlines() == lines
 
 
+@pytest.mark.parametrize("job", [st.classify_tweet_sentiment, st.fit_sentiment_models, st.predict_sentiment])
+def test_both_models_are_tuned_side_by_side(spark, odd, monkeypatch, job):
+    """Neither search ends before the other one has begun."""
+    begun = Barrier(2)
+
+    def search(model):
+        begun.wait(timeout=60)
+        return PARAMS[model]
+
+    monkeypatch.setattr(st, "chosen_params", lambda spark, source, model: search(model))
+    monkeypatch.setattr(clf, "cross_validate", lambda model, *_: [(search(model), 1.0)])
+    assert {r["model"] for r in job(spark, odd).collect()} == set(clf.MODEL_NAMES)
+
+
 def test_saved_models_predict_alike(spark, odd, tuned, predicted):
     out = tempfile.mkdtemp(prefix="models-") + "/saved"
     _, test = st._sides(st._model_rows(spark, odd))
