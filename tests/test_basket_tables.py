@@ -1,5 +1,6 @@
 import os
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,6 +69,15 @@ def test_recommendations_exclude_owned_items(spark):
 
 
 
+def test_rules_that_baskets_meet_are_not_shuffled(spark):
+    baskets = spark.createDataFrame([("1", ["a", "b"]), ("2", ["a"])], "basket_id string, items array<string>")
+    rules = spark.createDataFrame([(["a"], ["b"], 0.7, 1.0)],
+                                  "antecedent array<string>, consequent array<string>, confidence double, lift double")
+    plan = bk.recommend(baskets, rules)._jdf.queryExecution().executedPlan().toString()
+    moved = re.findall(r"Exchange hashpartitioning\(basket_id.*", plan)
+    assert moved and all("REPARTITION_BY_COL" in exchange for exchange in moved)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_recommendations_match_brute_force(spark, data_root, scale):
     """Every basket checked against every rule in plain Python."""
