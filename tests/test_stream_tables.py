@@ -106,6 +106,22 @@ def test_itemsets_follow_small_batches(spark, monkeypatch, min_support):
     assert len(mined) == 2
 
 
+def test_itemset_stream_keeps_its_baskets_in_files_alone(spark):
+    """Pairs seen before, those without a basket id included, are found in the table and not in memory."""
+    work = tempfile.mkdtemp(prefix="plover-pairs-")
+    brought = [[("a", "x"), ("a", "x"), (None, "x")], [("a", "x"), (None, "x"), (None, "y"), ("b", None)], [("a", "x")]]
+    for lines in brought:
+        spark.createDataFrame([(b, i, 1, None) for b, i in lines], BASKET_LINES_SCHEMA).coalesce(1).write.mode(
+            "append").parquet(f"{work}/lines")
+        stream = read_stream(spark, f"{work}/lines", BASKET_LINES_SCHEMA)
+        batches.await_caught_up(jobs.frequent_itemsets(stream, f"{work}/t", f"{work}/cp", 0.5))
+    pairs = batches.all_parts(spark, f"{work}/t/pairs", jobs.PAIRS_SCHEMA).collect()
+    assert sorted(map(repr, map(tuple, pairs))) == sorted(map(repr, [("a", "x", 0), (None, "x", 0), (None, "y", 1)]))
+    found = jobs.read_frequent_itemsets(spark, f"{work}/t", 0.5).collect()
+    assert {(*r["items"], r["freq"]) for r in found} == {("x", 2), ("y", 1), ("x", "y", 1)}
+    assert os.path.isdir(f"{work}/cp/offsets") and not os.path.exists(f"{work}/cp/state")
+
+
 def test_counts_are_added_up_and_totalled(spark, monkeypatch):
     monkeypatch.setattr(batches, "BATCHES_PER_TOTAL", 3)
     base = tempfile.mkdtemp(prefix="plover-counts-")
