@@ -114,6 +114,13 @@ def test_both_models_are_tuned_side_by_side(spark, odd, monkeypatch, job):
     assert {r["model"] for r in job(spark, odd).collect()} == set(clf.MODEL_NAMES)
 
 
+def test_both_models_predict_from_the_same_features(spark, odd, tuned, monkeypatch):
+    built, stages = [], st.ft.feature_stages
+    monkeypatch.setattr(st.ft, "feature_stages", lambda *args: built.append(args) or stages(*args))
+    assert {r["model"] for r in st.predict_sentiment(spark, odd).collect()} == set(clf.MODEL_NAMES)
+    assert len(built) == 1
+
+
 def test_saved_models_predict_alike(spark, odd, tuned, predicted):
     out = tempfile.mkdtemp(prefix="models-") + "/saved"
     _, test = st._sides(st._model_rows(spark, odd))
