@@ -46,6 +46,14 @@ def test_tuning_chooses_the_best_candidate(spark, odd, monkeypatch, job, grid, n
     assert [r["mean_f1"] for r in rows if r["chosen"]] == [max(r["mean_f1"] for r in rows)]
 
 
+def test_tuning_deals_rows_out_once(spark, odd, tuned, monkeypatch):
+    """The stages that build the features read stored rows, not the tweets again."""
+    stored, build = [], st._feature_rows
+    monkeypatch.setattr(st, "_feature_rows", lambda rows: stored.append(rows.storageLevel.useMemory) or build(rows))
+    st.tune_logistic_regression(spark, odd)
+    assert stored == [True]
+
+
 def test_every_test_row_is_predicted_by_both_models(spark, odd, predicted):
     test = {r["row_no"] for r in st.train_test_split(spark, odd).collect() if r["split"] == "test"}
     labels = {r["row_no"]: r["label"] for r in st.model_input_rows(spark, odd).collect()}
