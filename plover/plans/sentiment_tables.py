@@ -418,12 +418,14 @@ def sentiment_feature_ablation(spark: SparkSession, source_dir: str) -> DataFram
     carries the prediction, or one that gives the label away.
     """
     params = chosen_params(spark, source_dir, "logistic_regression")
-    train, test = _sides(clf.spread(_model_rows(spark, source_dir)))
+    dealt = clf.spread(_model_rows(spark, source_dir), model="logistic_regression").persist()
+    train, test = _sides(dealt)
     features = ft.features_pipeline(index_airline=True).fit(train)
     train, test = (
         store.write_and_read(features.transform(side).select("label", "features"),
                              new_output_dir(spark, "ablation-features"))
         for side in (train, test))
+    dealt.unpersist()
     rows = []
     for left_out, predicted in clf.without_each_input("logistic_regression", params, train, test).items():
         # At most one row for each pair of labels.

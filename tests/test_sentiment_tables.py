@@ -91,3 +91,16 @@ def test_ablation_cuts_one_input_at_a_time(spark, sf_mid, monkeypatch):
         assert abs(rows["none"]["accuracy"] - r["accuracy"] - r["accuracy_loss"]) < 1e-12
     # Only negative tweets have a reason, and its confidence tells them apart.
     assert rows["reason_confidence"]["accuracy_loss"] > 0 and len({r["accuracy"] for r in rows.values()}) > 2
+
+
+def test_ablation_deals_rows_out_once(spark, odd, monkeypatch):
+    """Both sides' features are built from stored rows, which are let go before the fits."""
+    dealt, stored, deal, write = [], [], st.clf.spread, st.store.write_and_read
+    monkeypatch.setattr(st, "chosen_params", lambda *_: {"reg_param": 0.001, "max_iter": 10})
+    monkeypatch.setattr(st.clf, "spread", lambda *args, **how: dealt.append(deal(*args, **how)) or dealt[-1])
+    monkeypatch.setattr(st.store, "write_and_read", lambda *args: (
+        stored.append(dealt[-1].storageLevel.useMemory) or write(*args)))
+    monkeypatch.setattr(st.clf, "without_each_input", lambda model, params, train, test: {
+        "none": test.select("label", F.col("label").alias("prediction"))})
+    assert [r["accuracy"] for r in st.sentiment_feature_ablation(spark, odd).collect()] == [1.0]
+    assert stored == [True, True] and not dealt[-1].storageLevel.useMemory
